@@ -108,6 +108,10 @@ def event_checks(staged: DataFrame, sessions: DataFrame) -> list[dq.Check]:
 
 
 def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the event checks, fail on fatal violations, and return the summary."""
+    """Summary of the event checks over staging and sessions.
+
+    The summary is the result; ``quality.enforce`` on its rows fails a run
+    with fatal violations, which is what the export step does.
+    """
     staged = event_staging(spark, tables)
-    return dq.run_gate(event_checks(staged, ss.user_sessions(staged)))
+    return dq.summarize(event_checks(staged, ss.user_sessions(staged)))
