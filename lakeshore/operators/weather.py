@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import READING_COLUMNS
 from .dedup import latest_per_key
 
 READING_KEYS = ["station_id", "datetime_utc"]
+DAILY_WEATHER_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("date_utc", T.DateType()),
+        T.StructField("hours_count", T.LongType()),
+        T.StructField("temp_min_c", T.DoubleType()),
+        T.StructField("temp_max_c", T.DoubleType()),
+        T.StructField("temp_avg_c", T.DoubleType()),
+        T.StructField("humidity_avg_pct", T.DoubleType()),
+    ]
+)
 
 
 def keep_last_in_member(readings: DataFrame) -> DataFrame:

@@ -115,3 +115,118 @@ def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """
     staged = event_staging(spark, tables)
     return dq.summarize(event_checks(staged, ss.user_sessions(staged)))
+
+
+def _event_log_stream(spark: SparkSession, tables: str):
+    from ...streaming.common import split_path
+    from ...streaming.events import event_log_stream
+
+    folder, name = split_path(f"{tables}/event_log.parquet")
+    return event_log_stream(spark, folder, pattern=name)
+
+
+def event_files_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged events after streaming every delivery of ``event_log`` into fresh raw and staged tables."""
+    from ...session import run_dir
+    from ...streaming.events import ingest_event_files
+
+    utc(spark)
+    root = run_dir(spark, "event_files_stream_ingest")
+    store = ingest_event_files(_event_log_stream(spark, tables), f"{root}/warehouse", f"{root}/checkpoint", REPLAY_CLOCK)
+    return store.staged_events()
+
+
+def _stream_marts(spark: SparkSession, tables: str, job: str, daily: bool, sessions: bool):
+    from ...session import run_dir
+    from ...streaming.events import maintain_event_marts
+
+    utc(spark)
+    root = run_dir(spark, job)
+    return maintain_event_marts(
+        _event_log_stream(spark, tables), f"{root}/warehouse", f"{root}/checkpoint", daily=daily, sessions=sessions
+    )
+
+
+def event_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest copy of every event after streaming ``event_log`` row by row."""
+    store = _stream_marts(spark, tables, "event_stream_dedup", daily=False, sessions=False)
+    return store.staged_events().drop("loaded_at")
+
+
+def event_stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily mart kept current while ``event_log`` streams in, late events restating their own day."""
+    return _stream_marts(spark, tables, "event_stream_daily_metrics", daily=True, sessions=False).daily_metrics()
+
+
+def event_stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions kept current while ``event_log`` streams in; touched users' sessions are rebuilt."""
+    store = _stream_marts(spark, tables, "event_stream_sessions", daily=False, sessions=True)
+    return store.sessions().drop("session_number")
+
+
+def late_event_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Load all delivery files but the newest, build the marts, then apply the newest and restate.
+
+    Only the dates and users that the newest delivery touches are rebuilt;
+    the result equals the daily mart built over all files at once.
+    """
+    from ...operators.incremental import EventTables
+    from ...session import run_dir
+    from ...tables import Warehouse
+
+    utc(spark)
+    rows = typed_events(read_event_log(spark, f"{tables}/event_log.parquet"))
+    last = rows.agg(F.max("source_file")).first()[0]
+    store = EventTables(Warehouse(spark, f"{run_dir(spark, 'late_event_restatement')}/warehouse"))
+    store.apply_deliveries(rows.where(F.col("source_file") < last), REPLAY_CLOCK)
+    store.rebuild_marts()
+    dates, users = store.apply_deliveries(rows.where(F.col("source_file") == last), REPLAY_CLOCK)
+    store.restate_daily(dates)
+    store.restate_sessions(users)
+    return store.daily_metrics()
+
+
+MART_EXPORT_SCHEMA = "mart string, format string, rows bigint"
+
+
+def export_event_marts(spark: SparkSession, tables: str, target: str) -> DataFrame:
+    """Run the event checks; when they pass, export the daily metrics and sessions marts under ``target``.
+
+    Returns one row per written copy; raises ``QualityGateError`` without
+    writing anything when a fatal check fails.
+    """
+    from ...sinks.exports import export_table
+
+    staged = event_staging(spark, tables)
+    sessions = ss.user_sessions(staged)
+    dq.enforce(dq.summarize(event_checks(staged, sessions)).collect())
+    written = []
+    for mart, df, keys in [
+        ("daily_metrics", ev.daily_metrics(staged), ["date_utc"]),
+        ("sessions", sessions, ["user_id", "session_number"]),
+    ]:
+        written += [(mart, fmt, rows) for fmt, rows in export_table(df, f"{target}/{mart}", keys)]
+    return spark.createDataFrame(written, MART_EXPORT_SCHEMA)
+
+
+def event_marts_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export both event marts to a fresh folder once the checks pass; no rows when they fail."""
+    from ...session import run_dir
+
+    try:
+        return export_event_marts(spark, tables, run_dir(spark, "event_marts_export"))
+    except dq.QualityGateError:
+        return spark.createDataFrame([], MART_EXPORT_SCHEMA)
+
+
+def staged_events_jsonl_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Write staged events with an event time as JSON lines, one ``events_YYYYMMDD`` folder per event date."""
+    from ...session import run_dir
+    from ...sinks.exports import write_jsonl_by_day
+
+    root = run_dir(spark, "staged_events_jsonl_export")
+    staged = event_staging(spark, tables).where(F.col("event_time_utc").isNotNull())
+    staged.withColumn("event_date", F.to_date("event_time_utc")).write.partitionBy("event_date").parquet(f"{root}/staged")
+    stored = spark.read.parquet(f"{root}/staged")
+    written = write_jsonl_by_day(stored, f"{root}/jsonl", "event_date")
+    return spark.createDataFrame(written, "date_utc date, rows bigint")

@@ -206,3 +206,30 @@ def scoring_payload_validation(spark: SparkSession, tables: str) -> DataFrame:
     requests = spark.read.parquet(f"{tables}/scoring_requests.parquet").select("request_id", "received_at", "payload")
     return validate_payloads(requests).select("request_id", "received_at", "accepted", *MODEL_FEATURES)
 
+
+
+def cycle_stream_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Features without the label after streaming every delivery of ``cycle_lines``."""
+    from ...session import run_dir
+    from ...streaming.common import split_path
+    from ...streaming.cycles import cycle_line_stream, stream_cycle_features
+
+    utc(spark)
+    root = run_dir(spark, "cycle_stream_features")
+    folder, name = split_path(f"{tables}/cycle_lines.parquet")
+    store = stream_cycle_features(cycle_line_stream(spark, folder, pattern=name), f"{root}/warehouse", f"{root}/checkpoint")
+    return store.features()
+
+
+def rul_stream_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores of every accepted request after streaming ``scoring_requests`` through the saved model."""
+    from ...session import run_dir
+    from ...streaming.common import split_path
+    from ...streaming.scoring import request_stream, score_stream
+
+    utc(spark)
+    model = saved_model(spark, tables)
+    root = run_dir(spark, "rul_stream_scoring")
+    folder, name = split_path(f"{tables}/scoring_requests.parquet")
+    scores, _ = score_stream(request_stream(spark, folder, pattern=name), model, f"{root}/output", f"{root}/checkpoint")
+    return spark.read.parquet(scores).select("request_id", "received_at", "predicted_rul")

@@ -155,3 +155,72 @@ def weather_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """
     hourly = weather_hourly(spark, tables)
     return dq.summarize(weather_checks(hourly))
+
+
+def weather_archive_stream_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw readings after streaming every archive of ``station_archives`` into a fresh table."""
+    from ...session import run_dir
+    from ...streaming.common import split_path
+    from ...streaming.weather import archive_stream, load_archive_stream
+
+    utc(spark)
+    root = run_dir(spark, "weather_archive_stream_load")
+    folder, name = split_path(f"{tables}/station_archives.parquet")
+    store = load_archive_stream(archive_stream(spark, folder, pattern=name), f"{root}/warehouse", f"{root}/checkpoint")
+    return wx.publish_hourly(store.readings())
+
+
+def weather_late_archive_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Load every archive but the latest landed, build the daily mart, then apply the latest and restate its days."""
+    from ...session import run_dir
+    from ...streaming.weather import ReadingTables
+    from ...tables import Warehouse
+
+    utc(spark)
+    archives = src.read_archives(spark, f"{tables}/station_archives.parquet")
+    last = archives.orderBy(F.col("landed_at").desc(), F.col("archive_id").desc()).select("archive_id").first()[0]
+    wh = Warehouse(spark, f"{run_dir(spark, 'weather_late_archive_restatement')}/warehouse")
+    store = ReadingTables(wh)
+    wh.define("mart", "weather_daily", wx.DAILY_WEATHER_SCHEMA)
+    store.apply_archives(archives.where(F.col("archive_id") != last))
+    wh.overwrite("mart", "weather_daily", wx.daily_weather(wx.publish_hourly(store.readings())), "station_id")
+    touched = store.apply_archives(archives.where(F.col("archive_id") == last))
+    restate_daily_weather(wh, store, touched)
+    return wh.read("mart", "weather_daily").select(
+        "station_id", "date_utc", "hours_count", "temp_min_c", "temp_max_c", "temp_avg_c", "humidity_avg_pct"
+    )
+
+
+def restate_daily_weather(wh, store, touched: list) -> None:
+    """Rebuild the daily rows of the touched station-days; other days keep their stored values."""
+    if not touched:
+        return
+    spark = wh.spark
+    pairs = spark.createDataFrame(touched, "station_id string, date_utc date")
+    stations = sorted({s for s, _ in touched if s is not None})
+    hourly = wx.publish_hourly(store.readings().where(F.col("station_id").isin(stations)))
+    fresh = wx.daily_weather(hourly).join(pairs, ["station_id", "date_utc"], "left_semi")
+    stored = wh.read("mart", "weather_daily").where(F.col("station_id").isin(stations))
+    kept = stored.join(pairs, ["station_id", "date_utc"], "left_anti")
+    wh.replace_partitions("mart", "weather_daily", kept.unionByName(fresh.select(*kept.columns)), "station_id", stations)
+
+
+def export_weather_mart(spark: SparkSession, tables: str, target: str) -> DataFrame:
+    """Run the weather checks; when they pass, export the daily mart under ``target`` as Parquet and CSV."""
+    from ...sinks.exports import EXPORT_SCHEMA, export_table
+
+    hourly = weather_hourly(spark, tables)
+    dq.enforce(dq.summarize(weather_checks(hourly)).collect())
+    written = export_table(wx.daily_weather(hourly), target, ["station_id", "date_utc"])
+    return spark.createDataFrame(written, EXPORT_SCHEMA)
+
+
+def weather_mart_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the daily weather mart to a fresh folder once the checks pass; no rows when they fail."""
+    from ...session import run_dir
+    from ...sinks.exports import EXPORT_SCHEMA
+
+    try:
+        return export_weather_mart(spark, tables, run_dir(spark, "weather_mart_export"))
+    except dq.QualityGateError:
+        return spark.createDataFrame([], EXPORT_SCHEMA)

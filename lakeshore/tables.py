@@ -40,19 +40,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas: dict[tuple[str, str], T.StructType] = {}
+
+    def define(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Declare a table's schema (partition columns included), so that even an empty table reads."""
+        self.schemas[(layer, table)] = schema
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, table)).schema
+            self.read(layer, table).schema
             return True
         except Exception:
             return False
 
     def create_if_absent(self, layer: str, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Create an empty table with a declared schema unless it exists."""
+        self.define(layer, table, schema)
         if self.exists(layer, table):
             return
         writer = self.spark.createDataFrame([], schema).write.mode("ignore")
@@ -61,6 +67,7 @@ class Warehouse:
         writer.parquet(self.path(layer, table))
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        schema = schema or self.schemas.get((layer, table))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -94,7 +101,8 @@ class Warehouse:
         emptied = [v for v in touched if v not in present]
         data_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_by])
         for value in emptied:
-            target = f"{self.path(layer, table)}/{partition_by}={_escape_partition_value(str(value))}"
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else _escape_partition_value(str(value))
+            target = f"{self.path(layer, table)}/{partition_by}={name}"
             self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
 
     def replace_by_key(self, layer: str, table: str, batch: DataFrame, keys: Sequence[str], partition_by: str) -> None:
@@ -109,5 +117,18 @@ class Warehouse:
         replaced = stored.join(batch_keys, keys, "left_semi")
         touched_df = replaced.select(partition_by).union(batch.select(partition_by)).distinct()
         touched = [r[0] for r in touched_df.collect()]
-        kept = stored.where(F.col(partition_by).isin(touched)).join(batch_keys, keys, "left_anti")
+        kept = stored.where(in_partitions(partition_by, touched)).join(batch_keys, keys, "left_anti")
         self.replace_partitions(layer, table, kept.unionByName(batch), partition_by, touched)
+
+    def partitions_of(self, layer: str, table: str, partition_by: str, values: Sequence) -> DataFrame:
+        """Rows of the given partitions only (pruned at the scan)."""
+        return self.read(layer, table).where(in_partitions(partition_by, values))
+
+
+def in_partitions(column: str, values: Sequence):
+    """``column`` is one of ``values``; a None among them matches null."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond
