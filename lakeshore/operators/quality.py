@@ -46,6 +46,14 @@ def negative(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) < 0)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder, for checks that all read it."""
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def latest(df: DataFrame, n: int, time_col: str, tie_cols: Sequence[str]) -> DataFrame:
     """The ``n`` rows with the latest ``time_col``, ties by ``tie_cols`` ascending."""
     return df.orderBy(F.col(time_col).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_cols]).limit(n)

@@ -113,7 +113,7 @@ def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     The summary is the result; ``quality.enforce`` on its rows fails a run
     with fatal violations, which is what the export step does.
     """
-    staged = event_staging(spark, tables)
+    staged = dq.materialize(event_staging(spark, tables))
     return dq.summarize(event_checks(staged, ss.user_sessions(staged)))
 
 
@@ -197,8 +197,8 @@ def export_event_marts(spark: SparkSession, tables: str, target: str) -> DataFra
     """
     from ...sinks.exports import export_table
 
-    staged = event_staging(spark, tables)
-    sessions = ss.user_sessions(staged)
+    staged = dq.materialize(event_staging(spark, tables))
+    sessions = dq.materialize(ss.user_sessions(staged))
     dq.enforce(dq.summarize(event_checks(staged, sessions)).collect())
     written = []
     for mart, df, keys in [

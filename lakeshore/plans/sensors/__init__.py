@@ -75,7 +75,7 @@ def sensor_checks(staged: DataFrame) -> list[dq.Check]:
 
 def sensors_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Summary of the sensor checks over staging; ``quality.enforce`` on it blocks training."""
-    return dq.summarize(sensor_checks(cycle_staging(spark, tables)))
+    return dq.summarize(sensor_checks(dq.materialize(cycle_staging(spark, tables))))
 
 
 def fleet_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -153,7 +153,7 @@ def weather_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     The summary is the result; ``quality.enforce`` on its rows fails a run
     with fatal violations, which is what the export step does.
     """
-    hourly = weather_hourly(spark, tables)
+    hourly = dq.materialize(weather_hourly(spark, tables))
     return dq.summarize(weather_checks(hourly))
 
 
@@ -209,7 +209,7 @@ def export_weather_mart(spark: SparkSession, tables: str, target: str) -> DataFr
     """Run the weather checks; when they pass, export the daily mart under ``target`` as Parquet and CSV."""
     from ...sinks.exports import EXPORT_SCHEMA, export_table
 
-    hourly = weather_hourly(spark, tables)
+    hourly = dq.materialize(weather_hourly(spark, tables))
     dq.enforce(dq.summarize(weather_checks(hourly)).collect())
     written = export_table(wx.daily_weather(hourly), target, ["station_id", "date_utc"])
     return spark.createDataFrame(written, EXPORT_SCHEMA)

@@ -27,16 +27,6 @@ def read_cycle_text(spark: SparkSession, path: str, landed_at=None) -> DataFrame
     )
 
 
-def _strict_number(text, kind: str, line):
-    parsed = text.try_cast("double")
-    if kind == "int":
-        value = F.when(parsed == F.floor(parsed), parsed.try_cast("int"))
-    else:
-        value = parsed
-    bad = F.raise_error(F.concat(F.lit(f"malformed cycle line (expected {kind}): "), line))
-    return F.when(value.isNull() | F.isnan(parsed), bad).otherwise(value)
-
-
 def parse_cycle_lines(lines: DataFrame) -> DataFrame:
     """Typed cycle rows: unit, cycle, three settings, 21 sensors, then ``source_file`` and ``loaded_at``.
 
@@ -45,17 +35,16 @@ def parse_cycle_lines(lines: DataFrame) -> DataFrame:
     a number (unit and cycle: whole numbers), fails the job. ``loaded_at`` is
     the delivery's landing time.
     """
-    rows = lines.where(strip_whitespace(F.col("line")) != "").withColumn("__t", tokens(F.col("line")))
-    wrong_size = F.size("__t") != FIELDS_PER_LINE
-    rows = rows.withColumn(
-        "__t",
-        F.when(wrong_size, F.raise_error(F.concat(F.lit("malformed cycle line (field count): "), F.col("line")))).otherwise(
-            F.col("__t")
-        ),
+    rows = lines.where(strip_whitespace(F.col("line")) != "").select(
+        "line", "source_file", "landed_at", tokens(F.col("line")).alias("__t")
     )
-    t = F.col("__t")
-    values = [
-        _strict_number(F.get(t, 0), "int", F.col("line")).alias("unit"),
-        _strict_number(F.get(t, 1), "int", F.col("line")).alias("cycle"),
-    ] + [_strict_number(F.get(t, i + 2), "double", F.col("line")).alias(name) for i, name in enumerate(CYCLE_VALUE_COLUMNS)]
+    numbers = F.transform(F.col("__t"), lambda x: x.try_cast("double"))
+    rows = rows.withColumn("__v", numbers)
+    whole = (F.get("__v", 0) == F.floor(F.get("__v", 0))) & (F.get("__v", 1) == F.floor(F.get("__v", 1)))
+    valid = (F.size("__t") == FIELDS_PER_LINE) & F.forall("__v", lambda v: v.isNotNull() & ~F.isnan(v)) & whole
+    checked = F.when(valid, F.col("__v")).otherwise(F.raise_error(F.concat(F.lit("malformed cycle line: "), F.col("line"))))
+    rows = rows.withColumn("__v", checked)
+    values = [F.get("__v", 0).cast("int").alias("unit"), F.get("__v", 1).cast("int").alias("cycle")] + [
+        F.get("__v", i + 2).alias(name) for i, name in enumerate(CYCLE_VALUE_COLUMNS)
+    ]
     return rows.select(*values, "source_file", F.col("landed_at").alias("loaded_at"))

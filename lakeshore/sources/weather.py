@@ -72,8 +72,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_members(archives: DataFrame) -> DataFrame:
-    """One row per archive: its id, landing time, chosen member name and member bytes."""
-    return archives.select("archive_id", "landed_at", "archive_bytes").mapInPandas(_extract_members, MEMBER_SCHEMA)
+    """One row per archive: its id, landing time, chosen member name and member bytes.
+
+    Archives are spread over all task slots first: a table of a few large
+    binary rows is often a single file split, and unzipping is the slow step.
+    """
+    slots = archives.sparkSession.sparkContext.defaultParallelism
+    spread = archives.select("archive_id", "landed_at", "archive_bytes").repartition(slots, "archive_id")
+    return spread.mapInPandas(_extract_members, MEMBER_SCHEMA)
 
 
 def member_lines(members: DataFrame) -> DataFrame:
