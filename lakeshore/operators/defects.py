@@ -1,0 +1,59 @@
+"""Defect injection for load-testing the event flow on real deliveries.
+
+Each operator takes event rows and returns them with a known share of
+defects of one kind: late event times, a missing optional attribute, retried
+copies, or a shuffled row order. Every random draw is a hash of a seed, the
+row's event_id and the purpose of the draw, so the result does not depend on
+partitioning or on the order of rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.times import shift_seconds
+
+# Optional attributes that a delivery may lack.
+OPTIONAL_FIELDS = ["page", "referrer", "device", "country"]
+
+
+def draw(seed: int, key: Column, purpose: str) -> Column:
+    """A uniform number in [0, 1) from the seed, the row key and the purpose."""
+    h = F.xxhash64(F.lit(seed), key, F.lit(purpose))
+    return F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
+
+
+def inject_late_events(df: DataFrame, rate: float = 0.02, seed: int = 42, key: str = "event_id") -> DataFrame:
+    """Move a ``rate`` share of event times back by 1 to 12 whole hours."""
+    late = draw(seed, F.col(key), "late") < rate
+    hours = (F.floor(draw(seed, F.col(key), "late_hours") * 12) + 1).cast("int")
+    return df.withColumn(
+        "event_time_utc", F.when(late, shift_seconds(F.col("event_time_utc"), -hours * 3600)).otherwise(F.col("event_time_utc"))
+    )
+
+
+def inject_missing_fields(df: DataFrame, rate: float = 0.005, seed: int = 42, key: str = "event_id") -> DataFrame:
+    """In a ``rate`` share of rows, null one optional attribute chosen by a second draw."""
+    hit = draw(seed, F.col(key), "missing") < rate
+    which = F.floor(draw(seed, F.col(key), "missing_field") * len(OPTIONAL_FIELDS)).cast("int")
+    return df.withColumns(
+        {name: F.when(hit & (which == i), F.lit(None).cast("string")).otherwise(F.col(name)) for i, name in enumerate(OPTIONAL_FIELDS)}
+    )
+
+
+def inject_retries(df: DataFrame, rate: float = 0.01, seed: int = 42, key: str = "event_id", max_delay_seconds: int = 120) -> DataFrame:
+    """Append retried copies of a ``rate`` share of rows, identical but for a later arrival time.
+
+    Copies are chosen by a hash draw per row (each row at most once), so the
+    number of copies is close to ``rate`` times the row count, not exact.
+    """
+    chosen = df.where(draw(seed, F.col(key), "retry") < rate)
+    delay = (F.floor(draw(seed, F.col(key), "retry_delay") * max_delay_seconds) + 1).cast("int")
+    retried = chosen.withColumn("ingested_at_utc", shift_seconds(F.col("ingested_at_utc"), delay))
+    return df.unionByName(retried)
+
+
+def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "event_id") -> DataFrame:
+    """Rows in a hash order, so that copies are not adjacent."""
+    return df.orderBy(F.xxhash64(F.lit(seed), F.col(key), F.col("ingested_at_utc")))

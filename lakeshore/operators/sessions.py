@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import elapsed_seconds
+from ..session import ensure_checkpoint_dir
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 60 * 60
@@ -49,6 +50,10 @@ def number_sessions(
     prev = F.lag("__us").over(in_bucket)
     rows = rows.withColumn("__start", F.when(prev.isNull() | (F.col("__us") - prev > gap), 1).otherwise(0))
     rows = rows.withColumn("__local", F.sum("__start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    # Both the bucket summary and the final numbering read these rows; keep
+    # them once instead of recomputing staging and the bucket windows twice.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     buckets = rows.groupBy(user_col, "__bucket").agg(
         F.min("__us").alias("__first"), F.max("__us").alias("__last"), F.max("__local").alias("__n")

@@ -39,17 +39,23 @@ def event_files_load(spark: SparkSession, tables: str) -> DataFrame:
     return replay_keyed_loads(delivered_rows(spark, tables), ["event_id"], "source_file")
 
 
-def event_staging(spark: SparkSession, tables: str) -> DataFrame:
+def event_staging(spark: SparkSession, tables: str, through: str | None = None) -> DataFrame:
     """One row per event_id: the latest delivered copy, times typed, event type lower-cased.
 
     The newest load of a key is always one of the rows the raw table keeps,
     so staging reduces the delivered rows directly, in one aggregation.
+    ``through`` keeps only the leading columns a mart needs (see
+    ``operators.events.stage_events``).
     """
-    return ev.stage_events(delivered_rows(spark, tables))
+    return ev.stage_events(delivered_rows(spark, tables), through)
+
+
+# Marts over time, user and type need staging only through event_type.
+MART_COLUMNS = "event_type"
 
 
 def daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.daily_metrics(event_staging(spark, tables))
+    return ev.daily_metrics(event_staging(spark, tables, MART_COLUMNS))
 
 
 def error_codes_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,15 +63,15 @@ def error_codes_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_arrival_lag_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.arrival_lag_daily(event_staging(spark, tables))
+    return ev.arrival_lag_daily(event_staging(spark, tables, "event_time_utc"))
 
 
 def daily_active_users_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.daily_active_users_approx(event_staging(spark, tables))
+    return ev.daily_active_users_approx(event_staging(spark, tables, "user_id"))
 
 
 def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    return ss.user_sessions(event_staging(spark, tables))
+    return ss.user_sessions(event_staging(spark, tables, "user_id"))
 
 
 def daily_session_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +79,7 @@ def daily_session_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return ss.user_activity_summary(ss.number_sessions(event_staging(spark, tables)))
+    return ss.user_activity_summary(ss.number_sessions(event_staging(spark, tables, "user_id")))
 
 
 def session_duration_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +92,8 @@ def dq_duplicate_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dq_missing_event_fields(spark: SparkSession, tables: str) -> DataFrame:
-    return dq.rows_with_nulls(event_staging(spark, tables), ["event_id", "user_id", "event_time_utc"])
+    staged = event_staging(spark, tables, "user_id")
+    return dq.rows_with_nulls(staged, ["event_id", "user_id", "event_time_utc"])
 
 
 def dq_negative_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,7 +120,7 @@ def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     The summary is the result; ``quality.enforce`` on its rows fails a run
     with fatal violations, which is what the export step does.
     """
-    staged = dq.materialize(event_staging(spark, tables))
+    staged = dq.materialize(event_staging(spark, tables, "user_id"))
     return dq.summarize(event_checks(staged, ss.user_sessions(staged)))
 
 
@@ -197,7 +204,7 @@ def export_event_marts(spark: SparkSession, tables: str, target: str) -> DataFra
     """
     from ...sinks.exports import export_table
 
-    staged = dq.materialize(event_staging(spark, tables))
+    staged = dq.materialize(event_staging(spark, tables, MART_COLUMNS))
     sessions = dq.materialize(ss.user_sessions(staged))
     dq.enforce(dq.summarize(event_checks(staged, sessions)).collect())
     written = []
@@ -230,3 +237,11 @@ def staged_events_jsonl_export(spark: SparkSession, tables: str) -> DataFrame:
     stored = spark.read.parquet(f"{root}/staged")
     written = write_jsonl_by_day(stored, f"{root}/jsonl", "event_date")
     return spark.createDataFrame(written, "date_utc date, rows bigint")
+
+
+def event_device_country_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC event date, device and country: staged events and their distinct users; null device or country is its own group."""
+    staged = ev.dated(event_staging(spark, tables, "country"))
+    return staged.groupBy("date_utc", "device", "country").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
+    )

@@ -24,7 +24,7 @@ from ...model import forest
 from ...model.payloads import validate_payloads
 from ...operators import cycles as cy
 from ...operators import quality as dq
-from ...schemas import FEATURE_KEYS, MODEL_FEATURES, SERIES_KEYS
+from ...schemas import FEATURE_KEYS, MODEL_FEATURES, SENSOR_COLUMNS, SERIES_KEYS
 from ...session import shared_root, utc
 from ...sources.cycles import parse_cycle_lines, read_cycle_lines
 
@@ -233,3 +233,14 @@ def rul_stream_scoring(spark: SparkSession, tables: str) -> DataFrame:
     folder, name = split_path(f"{tables}/scoring_requests.parquet")
     scores, _ = score_stream(request_stream(spark, folder, pattern=name), model, f"{root}/output", f"{root}/checkpoint")
     return spark.read.parquet(scores).select("request_id", "received_at", "predicted_rul")
+
+
+def unit_degradation_slopes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per engine series: its staged cycle count and the least-squares slope of each model sensor against cycle.
+
+    Slopes compare how fast engines drift toward failure; they come from
+    plain aggregates, so a long series is folded on the map side.
+    """
+    staged = cycle_staging(spark, tables).where(F.col("unit").isNotNull() & F.col("cycle").isNotNull())
+    slopes = [F.regr_slope(F.col(s), F.col("cycle").cast("double")).alias(f"{s}_slope") for s in SENSOR_COLUMNS]
+    return staged.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("cycles"), *slopes)

@@ -224,3 +224,14 @@ def weather_mart_export(spark: SparkSession, tables: str) -> DataFrame:
         return export_weather_mart(spark, tables, run_dir(spark, "weather_mart_export"))
     except dq.QualityGateError:
         return spark.createDataFrame([], EXPORT_SCHEMA)
+
+
+def station_monthly_climate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station and calendar month: days with readings, hours covered, and means of the daily minimum and maximum."""
+    daily = weather_daily(spark, tables)
+    return daily.groupBy("station_id", F.date_trunc("month", "date_utc").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("hours_count").alias("hours"),
+        F.avg("temp_min_c").alias("mean_daily_min_c"),
+        F.avg("temp_max_c").alias("mean_daily_max_c"),
+    )

@@ -13,7 +13,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,3 +199,14 @@ def listed_station_ids(pages: DataFrame) -> DataFrame:
     """Distinct station ids of hourly temperature archives named anywhere in the pages."""
     ids = pages.select(F.explode(F.regexp_extract_all(F.col("html"), F.lit(HOURLY_ARCHIVE_PATTERN), 1)).alias("id"))
     return ids.select(F.col("id").cast("int").alias("station_id")).distinct()
+
+
+def hourly_archive_name(station_id: Column) -> Column:
+    """Archive file name of a station's recent hourly temperatures: the id padded to five digits."""
+    return F.concat(F.lit("stundenwerte_TU_"), F.format_string("%05d", station_id), F.lit("_akt.zip"))
+
+
+def archives_of(stations: DataFrame, archives: DataFrame) -> DataFrame:
+    """Landed archives of the given stations, matched by archive name."""
+    names = stations.select(hourly_archive_name(F.col("station_id")).alias("archive_name")).distinct()
+    return archives.join(names, "archive_name", "left_semi")

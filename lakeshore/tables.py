@@ -120,6 +120,12 @@ class Warehouse:
         kept = stored.where(in_partitions(partition_by, touched)).join(batch_keys, keys, "left_anti")
         self.replace_partitions(layer, table, kept.unionByName(batch), partition_by, touched)
 
+    def publish_view(self, layer: str, table: str, name: str | None = None) -> str:
+        """Register the stored table as a temporary view, read afresh by every query that names it."""
+        view = name or f"{layer}_{table}"
+        self.read(layer, table).createOrReplaceTempView(view)
+        return view
+
     def partitions_of(self, layer: str, table: str, partition_by: str, values: Sequence) -> DataFrame:
         """Rows of the given partitions only (pruned at the scan)."""
         return self.read(layer, table).where(in_partitions(partition_by, values))

@@ -24,6 +24,7 @@ QUERIES = [
     "dq_missing_event_fields",
     "dq_negative_sessions",
     "events_quality_gate",
+    "event_device_country_daily",
 ]
 
 

@@ -40,6 +40,11 @@ def test_redelivered_file_matches_reference_sql(spark, small_tables, name):
     check_against_sql(getattr(sensors, name)(spark, small_tables), small_tables, reference_sql(PKG, name))
 
 
+def test_degradation_slopes_match_reference_sql(spark, tables):
+    df = sensors.unit_degradation_slopes(spark, tables)
+    check_against_sql(df, tables, reference_sql(PKG, "unit_degradation_slopes"), rel=1e-7, abs_tol=1e-9)
+
+
 def test_scoreable_sample_payload(spark, tables):
     rows = sensors.scoreable_feature_sample(spark, tables).collect()
     assert len(rows) == 1

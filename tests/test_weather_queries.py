@@ -192,3 +192,19 @@ def test_location_daily_weather_joins_nearest(spark, tables, expected_hourly):
     exp = near.merge(daily, left_on="station_text", right_on="station_id", suffixes=("", "_d"))
     exp = exp[list(got.columns)]
     assert_same_rows(got, exp)
+
+
+def test_monthly_climate_from_daily(spark, tables, expected_hourly):
+    daily = python_daily(expected_hourly)
+    daily["month"] = daily["date_utc"].dt.to_period("M").dt.to_timestamp()
+    g = daily.groupby(["station_id", "month"])
+    exp = pd.DataFrame(
+        {
+            "days": g.size(),
+            "hours": g["hours_count"].sum(),
+            "mean_daily_min_c": g["temp_min_c"].mean(),
+            "mean_daily_max_c": g["temp_max_c"].mean(),
+        }
+    ).reset_index()
+    got = weather.station_monthly_climate(spark, tables).toPandas()
+    assert_same_rows(got, exp)
