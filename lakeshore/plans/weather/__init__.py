@@ -191,13 +191,16 @@ def weather_late_archive_restatement(spark: SparkSession, tables: str) -> DataFr
     )
 
 
-def restate_daily_weather(wh, store, touched: list) -> None:
-    """Rebuild the daily rows of the touched station-days; other days keep their stored values."""
-    if not touched:
+def restate_daily_weather(wh, store, touched: DataFrame) -> None:
+    """Rebuild the daily rows of the touched station-days; other days keep their stored values.
+
+    Only the distinct station ids reach the Spark driver, to name the
+    partitions to rewrite.
+    """
+    pairs = touched.where(F.col("station_id").isNotNull())
+    stations = sorted(r[0] for r in pairs.select("station_id").distinct().collect())
+    if not stations:
         return
-    spark = wh.spark
-    pairs = spark.createDataFrame(touched, "station_id string, date_utc date")
-    stations = sorted({s for s, _ in touched if s is not None})
     hourly = wx.publish_hourly(store.readings().where(F.col("station_id").isin(stations)))
     fresh = wx.daily_weather(hourly).join(pairs, ["station_id", "date_utc"], "left_semi")
     stored = wh.read("mart", "weather_daily").where(F.col("station_id").isin(stations))

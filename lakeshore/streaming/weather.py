@@ -31,8 +31,12 @@ class ReadingTables:
         self.wh = warehouse
         self.wh.create_if_absent(*RAW_READINGS, READING_SCHEMA, "station_id")
 
-    def apply_archives(self, archives: DataFrame) -> list:
-        """Parse archives and replace stored readings by station-hour; returns the touched (station, date) pairs."""
+    def apply_archives(self, archives: DataFrame) -> DataFrame:
+        """Parse archives and replace stored readings by station-hour; returns the touched (station, date) pairs.
+
+        The pairs stay a checkpointed DataFrame: a large batch can touch many
+        station-days, and they are only joined against, never collected.
+        """
         ensure_checkpoint_dir(self.wh.spark)
         batch = wx.load_readings(archive_readings(archives)).checkpoint(eager=True)
         keyed = batch.where(F.col("station_id").isNotNull() & F.col("datetime_utc").isNotNull())
@@ -40,7 +44,7 @@ class ReadingTables:
         days = stored.select("station_id", F.to_date("datetime_utc").alias("date_utc")).union(
             batch.select("station_id", F.to_date("datetime_utc").alias("date_utc"))
         )
-        touched = [(r[0], r[1]) for r in days.distinct().collect()]
+        touched = days.distinct().checkpoint(eager=True)
         self.wh.replace_by_key(*RAW_READINGS, keyed, wx.READING_KEYS, "station_id")
         unkeyed = batch.where(F.col("station_id").isNull() | F.col("datetime_utc").isNull())
         if not unkeyed.isEmpty():
