@@ -28,23 +28,19 @@ def keep_last_in_member(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, ["archive_id", *READING_KEYS], ["pos"])
 
 
-def replay_archive_loads(readings: DataFrame) -> DataFrame:
+def load_readings(parsed: DataFrame) -> DataFrame:
     """Raw readings after loading archives in landing order (ties by archive id), each replacing stored rows by station-hour.
 
-    For each station-hour the rows of the last archive holding it survive.
-    Rows with a null key never match a later load, so all of them stay.
+    Within an archive the last line of a station-hour wins, and across
+    archives the latest archive wins, so the surviving row of each
+    station-hour is the greatest by (landing time, archive id, line
+    position): one aggregate, reading the parsed archives once. Lines with a
+    null station or hour never match a later load, so each stays on its own.
     """
-    with_order = readings.withColumn("__delivery", F.struct("landed_at", "archive_id"))
-    keyed = with_order.where(F.col("station_id").isNotNull() & F.col("datetime_utc").isNotNull())
-    unkeyed = with_order.where(F.col("station_id").isNull() | F.col("datetime_utc").isNull())
-    latest = keyed.groupBy(*READING_KEYS).agg(F.max("__delivery").alias("__last"))
-    kept = keyed.join(latest, READING_KEYS).where(F.col("__delivery") == F.col("__last"))
-    return kept.select(*READING_COLUMNS).unionByName(unkeyed.select(*READING_COLUMNS))
-
-
-def load_readings(parsed: DataFrame) -> DataFrame:
-    """Parsed archive lines to the raw readings table."""
-    return replay_archive_loads(keep_last_in_member(parsed))
+    solo = F.when(F.col("station_id").isNull() | F.col("datetime_utc").isNull(), F.struct("archive_id", "pos"))
+    rows = parsed.withColumn("__solo", solo)
+    latest = latest_per_key(rows, [*READING_KEYS, "__solo"], ["landed_at", "archive_id", "pos"])
+    return latest.select(*READING_COLUMNS)
 
 
 def publish_hourly(raw: DataFrame) -> DataFrame:
