@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import run_dir
 
-from . import mixing, packing, piece_counts, quality, token_files, toxicity, url_rules
+from . import inner_products, mixing, packing, piece_counts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
 from .common import held_out, labels_of, table
 from .tokens import tokenizer_path
 
@@ -60,6 +60,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_texts.join_similar(table(spark, folder, "documents"), size=3, percent=90)
+
+
+def nearest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of largest inner product for every fiftieth vector, in whole 256ths."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long")))
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").cast("long"), whole.alias("vector"))
+    return inner_products.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return similar_vectors.near_vectors(table(spark, folder, "embeddings"), cosine=0.9)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that decides on each page's URL."""
     return url_rules.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -19,7 +19,8 @@ from .common import short_batches
 from .words import LOWER, mixed, word_hashes, words_of
 
 WINDOW, STEP = 32, 24
-BUCKETS, WIDTH, HIDDEN = 1 << 15, 8, 12
+BUCKETS, WIDTH, HIDDEN = 1 << 15, 8, 12  # bucket 0 stands for what a training step hides
+HIDDEN_PART = 0.4
 STARTS = (3, 4, 5, 6)  # numbers of first characters that are looked up together
 MOST_TEXTS, MOST_BYTES = 3000, 20_000
 AT_ONCE = 2048
@@ -33,13 +34,13 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, first, each = np.unique(word_hashes(words), return_index=True, return_inverse=True)
     start, size = words.starts[first], (words.ends - words.starts)[first]
     out = np.empty((len(hashes), 1 + len(STARTS)), np.int64)
-    out[:, 0] = hashes % np.uint64(BUCKETS)
+    out[:, 0] = hashes % np.uint64(BUCKETS - 1) + np.uint64(1)
     h = np.zeros(len(hashes), np.uint64)
     for k in range(max(STARTS)):
         inside = size > k
         h = mixed(h + np.where(inside, LOWER[words.data[np.where(inside, start + k, 0)]], 0).astype(np.uint64) + np.uint64(1)) if len(h) else h
         if k + 1 in STARTS:
-            out[:, 1 + STARTS.index(k + 1)] = h % np.uint64(BUCKETS)
+            out[:, 1 + STARTS.index(k + 1)] = h % np.uint64(BUCKETS - 1) + np.uint64(1)
     return out, each, words.text
 
 
@@ -185,7 +186,9 @@ def train(texts: list[str], labels: list[int], rounds: int = 4, epochs: int = 3,
             for i in range(0, len(chosen), 256):
                 some = at[chosen[i : i + 256]].T
                 step += 1
-                for k, g in gradients(model, buckets[each[some]], label[owner[chosen[i : i + 256]]], some >= 0).items():
+                # Without some of the inputs it can't learn single words by heart, and reads how words begin.
+                shown = buckets[each[some]] * (rng.random((*some.shape, buckets.shape[1])) >= HIDDEN_PART)
+                for k, g in gradients(model, shown, label[owner[chosen[i : i + 256]]], some >= 0).items():
                     m, v = moments[k]
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
