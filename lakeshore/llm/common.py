@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.session import run_dir
 
@@ -28,6 +29,23 @@ def short_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
         spark.conf.set(key, str(rows))
 
 
+def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], added: str, keep_text: bool = True) -> DataFrame:
+    """``documents`` with the columns ``added`` that ``compute`` derives from a batch of whole texts.
+
+    Columns of the same names are replaced. Without ``keep_text``, text is left out.
+    """
+    short_batches(documents.sparkSession)
+    new = T.StructType.fromDDL(added)
+    documents = documents.drop(*new.names)
+    names = [n for n in documents.columns if keep_text or n != "text"]
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *compute(batch.column("text"))], [*names, *new.names])
+
+    return documents.mapInArrow(derive, T.StructType([*(documents.schema[n] for n in names), *new.fields]))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import short_batches, stored
+from .common import stored, with_text_columns
 from .words import word_counts
 
 MOST = 2
@@ -25,18 +25,9 @@ STEPS = 16
 SALTS = 256
 
 
-def sized(documents: DataFrame) -> DataFrame:
+def sized(documents: DataFrame, keep_text: bool) -> DataFrame:
     """``documents`` with ``size``, the number of words of the whole text (0 for a null text)."""
-    short_batches(documents.sparkSession)
-    schema = documents.schema
-    at = schema.fieldNames().index("text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(c for i, c in enumerate(batch.columns) if i != at), pa.array(word_counts(batch.column(at)))], [*(n for i, n in enumerate(batch.schema.names) if i != at), "size"])
-
-    kept = [f for f in schema.fields if f.name != "text"]
-    return documents.mapInArrow(count, type(schema)(kept).add("size", "long"))
+    return with_text_columns(documents, lambda text: [pa.array(word_counts(text))], "size long", keep_text)
 
 
 def targets(sources: pd.DataFrame, weights: tuple[float, ...], share: float) -> np.ndarray:
@@ -96,18 +87,18 @@ def whole_copies(classes: pd.DataFrame) -> pd.DataFrame:
     return classes[["source_no", "size", "n"]].assign(copies=out)
 
 
-def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, keep_text: bool = False) -> DataFrame:
     """How often each document goes into a mix whose sources have the ``weights``.
 
     Sources stand in the order of their code points, null last; the weights
     repeat along them. The mix aims at ``share`` times the words of all
-    documents. Returns the columns of ``documents`` but ``text``, and size
+    documents. Returns the columns of ``documents``, text only with ``keep_text``, and size
     (words), source_size (of all its source), target (words that the mix
     should take from the source) and copies (0 to 2). An empty document has no
     words to give and gets one copy. Equal rows may get different copies; a
     second run gives the same ones.
     """
-    rows = stored(sized(documents), "mixing_sizes")
+    rows = stored(sized(documents.select("doc_id", "source", "text") if keep_text else documents, False), "mixing_sizes")
     classes = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     # One row per source, and one per source and size: summaries, however many documents there are.
     totals = classes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("total"), F.sum("n").alias("n"))
@@ -122,7 +113,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
     same = F.col("c.source").eqNullSafe(F.col("s.source"))
     classes = classes.alias("c").join(sources.alias("s"), same).where("size > 0").select("source_no", "target", "size", "c.n")
     copies = balanced(classes).groupBy("source_no").applyInPandas(whole_copies, "source_no int, size long, n long, copies long")
-    return share_copies(rows, sources, copies)
+    return share_copies(sized(documents, True) if keep_text else rows, sources, copies)
 
 
 def share_copies(rows: DataFrame, sources: DataFrame, copies: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ is done, and its symbols are counted.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from .common import short_batches
+from .common import with_text_columns
 from .words import CODES, run_hashes, text_bytes
 
 KEPT_WORDS = 1_000_000
@@ -167,12 +166,5 @@ def counter(path: str) -> PieceCounter:
 
 
 def count_tokens(documents: DataFrame, model: str) -> DataFrame:
-    """Per row of ``documents``: doc_id, n_bytes (UTF-8) and n_tokens of the whole text; 0 for a null text."""
-    short_batches(documents.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column("text")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(text_bytes(text)[1])), pa.array(counter(model).count(text))], ["doc_id", "n_bytes", "n_tokens"])
-
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    """``documents`` without text, with n_bytes (UTF-8) and n_tokens of the whole text; 0 for a null text."""
+    return with_text_columns(documents, lambda text: [pa.array(np.diff(text_bytes(text)[1])), pa.array(counter(model).count(text))], "n_bytes long, n_tokens long", keep_text=False)

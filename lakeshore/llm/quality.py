@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import short_batches, stored
+from .common import stored, with_text_columns
 from .words import mixed, word_hashes, words_of
 
 STATISTICS = ["n_words", "mean_length", "distinct_words", "commonest_word", "distinct_triples", "capitals", "digits", "marks", "symbols", "breaks", "long_words", "wide"]
@@ -70,15 +70,14 @@ def statistics(column: pa.Array) -> list[np.ndarray]:
     return [found[name] for name in STATISTICS]
 
 
-def with_statistics(documents: DataFrame) -> DataFrame:
-    """The doc_id of every row and the statistics of its whole text."""
-    short_batches(documents.sparkSession)
+def with_statistics(documents: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``documents`` with ``text_statistics``, an array of the ``STATISTICS`` of the whole text."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, statistics(batch.column("text")))], ["doc_id", *STATISTICS])
+    def measure(text: pa.Array) -> list[pa.Array]:
+        values = np.stack(statistics(text), 1).ravel()
+        return [pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * len(STATISTICS)), pa.array(values))]
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return with_text_columns(documents, measure, "text_statistics array<double>", keep_text)
 
 
 def paths(node, above: Rule = ()) -> Iterator[Rule]:
@@ -93,11 +92,12 @@ def paths(node, above: Rule = ()) -> Iterator[Rule]:
 
 def holds(rule: Rule) -> Column:
     """1 where the statistics meet the rule, else 0."""
-    return reduce(lambda a, b: a & b, (F.col(STATISTICS[i]) > x if high else F.col(STATISTICS[i]) <= x for i, high, x in rule)).cast("double")
+    statistic = F.col("text_statistics")
+    return reduce(lambda a, b: a & b, (statistic[i] > x if high else statistic[i] <= x for i, high, x in rule)).cast("double")
 
 
 def fit(measured: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Column:
-    """A column expression over the statistics: the probability of label 1.
+    """A column expression over ``text_statistics``: the probability of label 1.
 
     Learns from all labelled rows of ``measured``, or from about ``most`` of them, picked by a
     hash. With labels of one kind only, the probability is theirs; without any, 0.5.
@@ -108,7 +108,7 @@ def fit(measured: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Co
         return F.lit(float(next(iter(kinds), 0.5)))
     part = min(1.0, most / sum(kinds.values()))
     rows = stored(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000), "quality_labelled")
-    rows = rows.select("label", *STATISTICS, array_to_vector(F.array(*STATISTICS)).alias("features")).cache()
+    rows = rows.select("label", "text_statistics", array_to_vector("text_statistics").alias("features")).cache()
     forest = RandomForestClassifier(labelCol="label", numTrees=16, maxDepth=3, featureSubsetStrategy="onethird", subsamplingRate=0.7, seed=11).fit(rows)
     rules = sorted({rule for tree in forest.trees for rule in paths(tree._call_java("rootNode"))})
     if not rules:
@@ -127,5 +127,15 @@ def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has one row per doc_id with ``label`` 0 or 1, for the documents to learn from.
     Every whole text is measured once; empty and null texts are scored like any other.
     """
-    measured = stored(with_statistics(documents), "quality_statistics")
+    measured = stored(with_statistics(documents.selectExpr("cast(doc_id as long) doc_id", "text")), "quality_statistics")
     return measured.select("doc_id", fit(measured, labels).alias("score"))
+
+
+def accepted(documents: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``documents`` whose quality is at least ``least``, in the same columns.
+
+    It learns from the labelled rows first, and measures the others only as it filters them.
+    """
+    known = documents.selectExpr("cast(doc_id as long) doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    score = fit(stored(with_statistics(known), "quality_statistics"), labels)
+    return with_statistics(documents, keep_text=True).where(score >= least).select(*documents.columns)

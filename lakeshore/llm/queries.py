@@ -31,8 +31,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt outside the held-out fifth."""
-    scored = toxicity.score(table(spark, folder, "documents"), labels_of(spark, folder, "toxic"))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXICITY_REJECTED).cast("int").alias("predicted"))
+    scored = toxicity.score(table(spark, folder, "documents").select("doc_id", "text"), labels_of(spark, folder, "toxic"))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXICITY_REJECTED).cast("int").alias("predicted"))
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 4096."""
-    counts = piece_counts.count_tokens(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    counts = piece_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import groups, in_block_pairs, short_batches, stored
+from .common import groups, in_block_pairs, short_batches, stored, with_text_columns
 from .components import smallest_reachable
 from .words import mixed, word_hashes, words_of
 
@@ -190,16 +190,8 @@ def similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(ids_a, pa.int64()), pa.array(ids_b, pa.int64())], ["a", "b"])
 
 
-def join_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``documents``.
-
-    Two rows are linked if their sets of ``size``-word shingles share at least ``percent`` in a
-    hundred of their union; component_id is the smallest doc_id that links reach. Equal sets
-    are joined first and count once after that, however often they stand. A row
-    without words is linked with nothing, nor is one with a null doc_id, whose component_id is null.
-    """
-    short_batches(documents.sparkSession)
-    documents = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+def linked_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all rows of ``documents`` (doc_id, text), and for each set_id its smallest doc_id ``rep`` and ``component``."""
     rows = stored(sketched(documents, size), "text_sketches")
     sets = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("x"))
     sets = stored(sets.selectExpr("set_id", "x.doc_id rep", "x.n_shingles", "x.bands"), "text_sets")
@@ -226,7 +218,36 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Data
     task = ["region", "low", "high"]
     links = placed.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: similar(b, percent), "a long, b long")
     reached = smallest_reachable(links)
-    parts = sets.join(reached, F.col("rep") == F.col("id"), "left").select("set_id", F.coalesce("component", "rep").alias("component"))
+    return rows, sets.join(reached, F.col("rep") == F.col("id"), "left").select("set_id", "rep", F.coalesce("component", "rep").alias("component"))
+
+
+def join_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of ``documents``.
+
+    Two rows are linked if their sets of ``size``-word shingles share at least ``percent`` in a
+    hundred of their union; component_id is the smallest doc_id that links reach. Equal sets
+    are joined first and count once after that, however often they stand. A row
+    without words is linked with nothing, nor is one with a null doc_id, whose component_id is null.
+    """
+    short_batches(documents.sparkSession)
+    rows, parts = linked_sets(documents.selectExpr("cast(doc_id as long) doc_id", "text"), size, percent)
     joined = rows.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select("doc_id", "n_shingles", own.alias("component_id"))
+
+
+def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of similar texts, that of the smallest doc_id.
+
+    Rows without words all stay. A row with a null doc_id takes part under a hash of its text.
+    """
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    _, parts = linked_sets(documents.select(own.alias("doc_id"), "text"), size, percent)
+    first = parts.groupBy("component").agg(F.min(F.struct("rep", "set_id")).alias("x")).selectExpr("x.rep first_id", "x.set_id first_set")
+
+    def digests(text: pa.Array) -> list[pa.Array]:
+        return [pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in shingle_sets(text, size)], pa.binary())]
+
+    rows = with_text_columns(documents, digests, "shingle_set binary")
+    kept = rows.join(first, (F.col("shingle_set") == F.col("first_set")) & (own == F.col("first_id")), "left_semi").dropDuplicates(["shingle_set"])
+    return kept.union(rows.where("shingle_set is null")).select(*documents.columns)

@@ -8,14 +8,12 @@ decides its score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import short_batches
+from .common import with_text_columns
 from .words import LOWER, mixed, word_hashes, words_of
 
 WINDOW, STEP = 32, 24
@@ -229,19 +227,11 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> Mode
     return train([r["text"] for r in rows], [r["label"] for r in rows]) if len(kinds) == 2 else float(*kinds or [0.5])
 
 
-def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and toxicity ``score`` (0 to 1) of every row of ``documents``.
+def score(documents: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``documents`` with ``toxicity`` (0 to 1) of every row; text only with ``keep_text``.
 
     ``labels`` has one row per doc_id with ``label`` 0 or 1, for the documents to learn from.
     """
-    short_batches(documents.sparkSession)
-    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    model = fit(rows, labels)
-    if isinstance(model, float):
-        return rows.select("doc_id", F.lit(model).alias("score"))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(model, batch.column("text")))], ["doc_id", "score"])
-
-    return rows.mapInArrow(judge, "doc_id long, score double")
+    model = fit(documents.selectExpr("cast(doc_id as long) doc_id", "text"), labels)
+    judge = (lambda text: [pa.array(np.full(len(text), model))]) if isinstance(model, float) else (lambda text: [pa.array(text_scores(model, text))])
+    return with_text_columns(documents, judge, "toxicity double", keep_text)
