@@ -19,8 +19,8 @@ from .words import LOWER, mixed, word_hashes, words_of
 WINDOW, STEP = 32, 24
 BUCKETS, WIDTH, HIDDEN = 1 << 15, 8, 12  # bucket 0 stands for what a training step hides
 HIDDEN_PART = 0.4
-STARTS = (3, 4, 5, 6)  # numbers of first characters that are looked up together
-MOST_TEXTS, MOST_BYTES = 3000, 20_000
+STARTS = (3, 4, 5, 6, 7, 8)  # numbers of first characters that are looked up together
+MOST_TEXTS, MOST_BYTES = 2000, 20_000
 AT_ONCE = 2048
 
 Model = dict[str, np.ndarray]
@@ -55,7 +55,7 @@ def windows(text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def inputs(model: Model, buckets: np.ndarray) -> np.ndarray:
     """What the network reads of each distinct word, and of no word at the end."""
-    x = np.concatenate([model["words"][buckets[:, 0]], model["starts"][buckets[:, 1:]].mean(1)], 1)
+    x = np.concatenate([model["words"][buckets[:, 0]], model["starts"][buckets[:, 1:]].sum(1)], 1)
     return np.concatenate([x, np.zeros((1, x.shape[1]), x.dtype)])
 
 
@@ -103,7 +103,7 @@ def window_scores(model: Model, buckets: np.ndarray, each: np.ndarray, at: np.nd
 
 def gradients(model: Model, buckets: np.ndarray, label: np.ndarray, inside: np.ndarray) -> Model:
     """Slopes of the log loss for windows of ``buckets``, of shape (time, windows, kinds)."""
-    x = np.concatenate([model["words"][buckets[..., 0]], model["starts"][buckets[..., 1:]].mean(2)], 2) * inside[..., None]
+    x = np.concatenate([model["words"][buckets[..., 0]], model["starts"][buckets[..., 1:]].sum(2)], 2) * inside[..., None]
     sides = {s: read(model, s, x @ model[f"{s}_in"] + model[f"{s}_bias"], True) for s in ("ahead", "back")}
     states = np.concatenate([sides["ahead"][0], sides["back"][0]], 2)
     logit, weight, pool = pooled(model, states, inside)
@@ -131,7 +131,7 @@ def gradients(model: Model, buckets: np.ndarray, label: np.ndarray, inside: np.n
         g |= {f"{side}_gates": gu, f"{side}_new": gv, f"{side}_bias": dp.sum((0, 1)), f"{side}_in": np.einsum("tbi,tbj->ij", x, dp, optimize=True)}
         dx += dp @ model[f"{side}_in"].T
     dx *= inside[..., None]
-    for name, rows, slope in (("words", buckets[..., :1], dx[..., :WIDTH]), ("starts", buckets[..., 1:], dx[..., WIDTH:] / len(STARTS))):
+    for name, rows, slope in (("words", buckets[..., :1], dx[..., :WIDTH]), ("starts", buckets[..., 1:], dx[..., WIDTH:])):
         flat, n = rows.reshape(-1), rows.shape[-1]
         slope = np.repeat(slope.reshape(-1, WIDTH), n, 0)
         g[name] = np.stack([np.bincount(flat, slope[:, j], BUCKETS) for j in range(WIDTH)], 1)
@@ -160,7 +160,7 @@ def started(buckets: np.ndarray, each: np.ndarray, text: np.ndarray, label: np.n
     return {k: v.astype(np.float32) for k, v in model.items()}, total
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 4, epochs: int = 3, seed: int = 5) -> Model:
+def train(texts: list[str], labels: list[int], rounds: int = 4, windows_a_round: int = 16_000, seed: int = 5) -> Model:
     """A network fitted to whole labelled texts.
 
     Only the worst window of a toxic text has to be toxic. It is first the one with the most telling word,
@@ -179,7 +179,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 4, epochs: int = 3,
         worst = order[np.append(np.flatnonzero(np.diff(owner[order])), len(order) - 1)]
         clean = np.flatnonzero(label[owner] == 0)
         chosen = np.concatenate([worst, rng.choice(clean, min(len(clean), 2 * len(texts)), replace=False)])
-        for _ in range(max(epochs, 3000 * epochs // len(chosen))):
+        for _ in range(max(1, windows_a_round // len(chosen))):
             rng.shuffle(chosen)
             for i in range(0, len(chosen), 256):
                 some = at[chosen[i : i + 256]].T
