@@ -22,7 +22,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
-
-
-def km_per_degree(radius_km: float = EARTH_RADIUS_KM) -> float:
-    return radius_km * math.pi / 180.0

@@ -11,10 +11,14 @@ from .text import strip_whitespace
 MISSING_MARKERS = ["-999", "-999.0", "", "nan", "NaN", "None"]
 
 
+# A decimal number or infinity. A cast alone also takes suffixed literals such as '1d'.
+NUMBER = r"(?i)^[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf(inity)?)$"
+
+
 def lenient_double(c: Column) -> Column:
     """Text to double; unparsable text and NaN give null."""
-    value = strip_whitespace(c).try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    text = strip_whitespace(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def reading(c: Column, markers: list[str] | None = None) -> Column:
@@ -27,14 +31,6 @@ def reading(c: Column, markers: list[str] | None = None) -> Column:
     return F.when(trimmed.isin(markers), F.lit(None).cast("double")).otherwise(lenient_double(trimmed))
 
 
-def lenient_int(c: Column) -> Column:
-    """Text to int through double, so '12.0' gives 12; non-numbers give null."""
-    return F.when(
-        lenient_double(c).isNotNull() & (F.floor(lenient_double(c)) == lenient_double(c)),
-        lenient_double(c).try_cast("int"),
-    )
-
-
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:
     """numerator / denominator rounded half away from zero; null when the denominator is 0.
 

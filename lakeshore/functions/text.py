@@ -32,23 +32,3 @@ def join_middle(tokens_col: Column, start: int, from_end: int) -> Column:
     length = F.size(tokens_col) - F.lit(start + from_end)
     middle = F.when(length > 0, F.slice(tokens_col, start + 1, length)).otherwise(F.array().cast("array<string>"))
     return F.array_join(middle, " ")
-
-
-def contains_ci(c: Column, needle: str) -> Column:
-    """Case-insensitive substring test."""
-    return F.lower(c).contains(needle.lower())
-
-
-def capture_all(c: Column, pattern: str, group: int = 1) -> Column:
-    """Every match of one capture group, as an array."""
-    return F.regexp_extract_all(c, F.lit(pattern), group)
-
-
-def padded_number(c: Column, width: int = 5) -> Column:
-    """A number zero-padded to ``width`` digits; longer numbers are kept whole."""
-    return F.format_string(f"%0{width}d", c)
-
-
-def latin1_decode(c: Column) -> Column:
-    """Decode bytes as ISO-8859-1 text."""
-    return F.decode(c.cast("binary"), "ISO-8859-1")

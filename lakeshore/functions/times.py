@@ -40,24 +40,3 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 
 def elapsed_micros(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
-
-
-def shift_seconds(c: Column, seconds: Column | int) -> Column:
-    """Move a timestamp by a whole number of seconds (negative moves back)."""
-    return F.timestamp_seconds(F.unix_seconds(c) + seconds) + (
-        F.make_dt_interval(secs=(F.unix_micros(c) % 1_000_000) / F.lit(1_000_000))
-    )
-
-
-def iso_utc_text(c: Column) -> Column:
-    """UTC ISO text ending in Z, with six fraction digits only when the fraction is non-zero."""
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.concat(whole, F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
-    )
-
-
-def compact_day(c: Column) -> Column:
-    """yyyyMMdd text of a date or timestamp."""
-    return F.date_format(c, "yyyyMMdd")

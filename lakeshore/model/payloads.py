@@ -21,7 +21,9 @@ DECIMAL_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 def validate_payloads(requests: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Every request with ``accepted`` and, for accepted rows, the 27 inputs as doubles in training order."""
-    parsed = requests.withColumn("__p", F.from_json(F.col(payload_col), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    # Inside an array, text after the object or a second one shows as a fault or another element.
+    listed = F.from_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = requests.withColumn("__l", listed).withColumn("__p", F.when(F.size("__l") == 1, F.get("__l", F.lit(0)))).drop("__l")
     values = {}
     ok = F.col("__p").isNotNull()
     for name in MODEL_FEATURES:

@@ -26,15 +26,16 @@ def _as_column(load_start: dt.datetime | str | Column | None) -> Column:
     return F.lit(load_start).cast("timestamp")
 
 
-def stamp_deliveries(rows: DataFrame, load_start=None, file_col: str = "source_file", step_seconds: int = 1) -> DataFrame:
+def stamp_deliveries(rows: DataFrame, load_start=None, file_col: str = "source_file", step_seconds: int = 1, files: DataFrame | None = None) -> DataFrame:
     """Add ``loaded_at``: equal within a delivery and strictly increasing with its name.
 
     The n-th delivery in name order is stamped ``load_start + n * step``. The
     numbering runs over the distinct delivery names only, one row per file,
-    so it stays small however many rows the files hold; the join back lets
+    so it stays small however many rows the files hold. ``files`` names them
+    where ``rows`` holds only some; the join back lets
     adaptive execution broadcast that list when it is small.
     """
-    files = rows.select(file_col).distinct()
+    files = (rows if files is None else files).select(file_col).distinct()
     numbered = files.withColumn("__ordinal", F.row_number().over(Window.orderBy(file_col)))
     start = _as_column(load_start)
     stamped = numbered.select(
@@ -47,9 +48,3 @@ def stamp_deliveries(rows: DataFrame, load_start=None, file_col: str = "source_f
 def replay_keyed_loads(rows: DataFrame, keys: Sequence[str], delivery_order: str) -> DataFrame:
     """State after loading every delivery in ``delivery_order`` with a keyed replace."""
     return rows_of_latest(rows, keys, delivery_order)
-
-
-def keyed_replace(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is absent from ``batch``, plus every batch row. Null keys never match."""
-    keys = list(keys)
-    return stored.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)

@@ -26,12 +26,16 @@ from ...sources.events import read_event_log, typed_events
 REPLAY_CLOCK = "2024-06-01 00:00:00"
 
 
-def delivered_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Every delivered row with a non-null event_id, times parsed, stamped with its delivery's load time."""
+def timed_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered row with a non-null event_id, times parsed, without its load time."""
     utc(spark)
     rows = read_event_log(spark, f"{tables}/event_log.parquet")
-    rows = typed_events(rows.where(F.col("event_id").isNotNull()))
-    return stamp_deliveries(rows, REPLAY_CLOCK).select(*EVENT_COLUMNS)
+    return typed_events(rows.where(F.col("event_id").isNotNull()))
+
+
+def delivered_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered row with a non-null event_id, times parsed, stamped with its delivery's load time."""
+    return stamp_deliveries(timed_rows(spark, tables), REPLAY_CLOCK).select(*EVENT_COLUMNS)
 
 
 def event_files_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,8 +50,15 @@ def event_staging(spark: SparkSession, tables: str, through: str | None = None)
     so staging reduces the delivered rows directly, in one aggregation.
     ``through`` keeps only the leading columns a mart needs (see
     ``operators.events.stage_events``).
+
+    Load times rise with the file name, so copies are ordered by file alone.
+    The load time is looked up after that, and not for marts, where it is null.
     """
-    return ev.stage_events(delivered_rows(spark, tables), through)
+    rows = timed_rows(spark, tables)
+    staged = ev.stage_events(rows.withColumn("loaded_at", F.lit(None).cast("timestamp")), through)
+    if through is not None:
+        return staged
+    return stamp_deliveries(staged.drop("loaded_at"), REPLAY_CLOCK, files=rows).select(*EVENT_COLUMNS)
 
 
 # Marts over time, user and type need staging only through event_type.
@@ -59,7 +70,7 @@ def daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def error_codes_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return ev.error_codes_daily(event_staging(spark, tables))
+    return ev.error_codes_daily(event_staging(spark, tables, "error_code"))
 
 
 def event_arrival_lag_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,11 +136,11 @@ def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _event_log_stream(spark: SparkSession, tables: str):
-    from ...streaming.common import split_path
+    from ...streaming.common import landed_table
     from ...streaming.events import event_log_stream
 
-    folder, name = split_path(f"{tables}/event_log.parquet")
-    return event_log_stream(spark, folder, pattern=name)
+    folder = landed_table(f"{tables}/event_log.parquet")
+    return event_log_stream(spark, folder)
 
 
 def event_files_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:

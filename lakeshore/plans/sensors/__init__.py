@@ -13,8 +13,7 @@ only when it is absent.
 from __future__ import annotations
 
 import hashlib
-import math
-import os
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +27,8 @@ from ...schemas import FEATURE_KEYS, MODEL_FEATURES, SENSOR_COLUMNS, SERIES_KEYS
 from ...session import shared_root, utc
 from ...sources.cycles import parse_cycle_lines, read_cycle_lines
 
-DEFAULT_TRAIN_SERIES = 80
+log = logging.getLogger(__name__)
+
 TRAIN_SHARE = 0.8
 
 
@@ -115,21 +115,13 @@ def scoreable_feature_sample(spark: SparkSession, tables: str) -> DataFrame:
     return cy.payload_json(first)
 
 
-def train_series_count(n_series: int, default: int = DEFAULT_TRAIN_SERIES, share: float = TRAIN_SHARE) -> int:
-    """Series to train on: ``default``, or the first 80% when the fleet is too small to hold any back at that count."""
-    if n_series > default:
-        return default
-    return max(1, min(n_series - 1, math.floor(share * n_series)))
-
-
-def split_rows(spark: SparkSession, tables: str, n_train: int | None = None) -> DataFrame:
-    """Complete feature rows labelled 'train' or 'test' by series; an empty test set fails the run."""
-    complete = cy.complete_rows(engine_features(spark, tables))
-    if n_train is None:
-        n_train = train_series_count(complete.select(*SERIES_KEYS).distinct().count())
-    labelled = forest.grouped_split(complete, n_train)
-    if labelled.where(F.col("split") == "test").isEmpty():
-        raise RuntimeError("the held-out set is empty")
+def split_rows(spark: SparkSession, tables: str, share: float = TRAIN_SHARE) -> DataFrame:
+    """Complete feature rows labelled 'train' or 'test' by series; logs the row counts, and an empty set fails the run."""
+    labelled = forest.grouped_split(cy.complete_rows(engine_features(spark, tables)), share)
+    counts = {r["split"]: r["count"] for r in labelled.groupBy("split").count().collect()}
+    log.info("training rows: %d, held-out rows: %d", counts.get("train", 0), counts.get("test", 0))
+    if len(counts) < 2:
+        raise RuntimeError("the training or the held-out set is empty")
     return labelled
 
 
@@ -139,12 +131,13 @@ def rul_train_test_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_dir(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> str:
     """Where the model trained on ``tables`` with ``params`` is kept."""
-    tag = hashlib.sha1(f"{os.path.abspath(tables)}|{params}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{tables.rstrip("/")}|{params}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/lakeshore_models/rul_forest/{tag}"
 
 
 def fit_and_save(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> str:
-    """Train on the training series, save the model, and return its folder."""
+    """Check staging, train on the training series, save the model, and return its folder. A fatal finding stops it."""
+    dq.enforce(dq.summarize(sensor_checks(dq.materialize(cycle_staging(spark, tables)))).collect())
     train_rows = split_rows(spark, tables).where(F.col("split") == "train")
     model = forest.train(train_rows, params)
     path = model_dir(spark, tables, params)
@@ -155,10 +148,10 @@ def fit_and_save(spark: SparkSession, tables: str, params: forest.ForestParams =
 def saved_model(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> PipelineModel:
     """The saved model for ``tables``, trained and saved first when absent."""
     path = model_dir(spark, tables, params)
-    try:
-        return forest.load(path)
-    except Exception:
-        return forest.load(fit_and_save(spark, tables, params))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        fit_and_save(spark, tables, params)
+    return forest.load(path)
 
 
 def holdout_predictions(spark: SparkSession, tables: str, model: PipelineModel) -> DataFrame:
@@ -211,27 +204,27 @@ def scoring_payload_validation(spark: SparkSession, tables: str) -> DataFrame:
 def cycle_stream_features(spark: SparkSession, tables: str) -> DataFrame:
     """Features without the label after streaming every delivery of ``cycle_lines``."""
     from ...session import run_dir
-    from ...streaming.common import split_path
+    from ...streaming.common import landed_table
     from ...streaming.cycles import cycle_line_stream, stream_cycle_features
 
     utc(spark)
     root = run_dir(spark, "cycle_stream_features")
-    folder, name = split_path(f"{tables}/cycle_lines.parquet")
-    store = stream_cycle_features(cycle_line_stream(spark, folder, pattern=name), f"{root}/warehouse", f"{root}/checkpoint")
+    folder = landed_table(f"{tables}/cycle_lines.parquet")
+    store = stream_cycle_features(cycle_line_stream(spark, folder), f"{root}/warehouse", f"{root}/checkpoint")
     return store.features()
 
 
 def rul_stream_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Scores of every accepted request after streaming ``scoring_requests`` through the saved model."""
     from ...session import run_dir
-    from ...streaming.common import split_path
+    from ...streaming.common import landed_table
     from ...streaming.scoring import request_stream, score_stream
 
     utc(spark)
     model = saved_model(spark, tables)
     root = run_dir(spark, "rul_stream_scoring")
-    folder, name = split_path(f"{tables}/scoring_requests.parquet")
-    scores, _ = score_stream(request_stream(spark, folder, pattern=name), model, f"{root}/output", f"{root}/checkpoint")
+    folder = landed_table(f"{tables}/scoring_requests.parquet")
+    scores, _ = score_stream(request_stream(spark, folder), model, f"{root}/output", f"{root}/checkpoint")
     return spark.read.parquet(scores).select("request_id", "received_at", "predicted_rul")
 
 

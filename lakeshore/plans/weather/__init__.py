@@ -160,13 +160,13 @@ def weather_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
 def weather_archive_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     """Raw readings after streaming every archive of ``station_archives`` into a fresh table."""
     from ...session import run_dir
-    from ...streaming.common import split_path
+    from ...streaming.common import landed_table
     from ...streaming.weather import archive_stream, load_archive_stream
 
     utc(spark)
     root = run_dir(spark, "weather_archive_stream_load")
-    folder, name = split_path(f"{tables}/station_archives.parquet")
-    store = load_archive_stream(archive_stream(spark, folder, pattern=name), f"{root}/warehouse", f"{root}/checkpoint")
+    folder = landed_table(f"{tables}/station_archives.parquet")
+    store = load_archive_stream(archive_stream(spark, folder), f"{root}/warehouse", f"{root}/checkpoint")
     return wx.publish_hourly(store.readings())
 
 

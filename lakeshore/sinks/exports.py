@@ -16,6 +16,16 @@ from pyspark.sql import types as T
 # UTC ISO text with six fraction digits, 'Z' for the zero offset.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Keep spaces, quotes, line breaks and empty text, and tell empty text from null.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampFormat": ISO_MICROS,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+}
+
 EXPORT_SCHEMA = T.StructType([T.StructField("format", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -24,18 +34,18 @@ def write_parquet(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def write_csv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Comma-separated text with one header line; nulls are empty fields, times UTC ISO text."""
+    """Comma-separated text with one header line; nulls are ``\\N``, times UTC ISO text."""
     (
         df.orderBy(*keys)
         .write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", ISO_MICROS)
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("timestampFormat", ISO_MICROS).csv(path)
+    """Read such a copy back, with every value as it was."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def export_table(df: DataFrame, target: str, keys: Sequence[str]) -> list[tuple[str, int]]:

@@ -96,8 +96,11 @@ def member_lines(members: DataFrame) -> DataFrame:
 
     # Decode and split once per member, and find the header positions before
     # exploding, so that exploded rows carry only their own line.
-    per_member = members.select("archive_id", "landed_at", "member_name", lines.alias("__lines"))
-    per_member = per_member.withColumn("__header", header).select(
+    per_member = members.select("archive_id", "landed_at", "member_name", lines.alias("__lines")).withColumn("__header", header)
+    fault = F.raise_error(F.concat(F.lit("member lacks STATIONS_ID or MESS_DATUM: "), F.col("member_name")))
+    complete = F.array_contains("__header", STATION_FIELD) & F.array_contains("__header", TIME_FIELD)
+    # The lines depend on the header check, so that a member without data lines fails as well.
+    per_member = per_member.withColumn("__lines", F.when(complete, F.col("__lines")).otherwise(fault)).select(
         "archive_id",
         "landed_at",
         "member_name",
@@ -117,15 +120,7 @@ def member_lines(members: DataFrame) -> DataFrame:
         "__hum_at",
         F.posexplode("__lines"),
     )
-    required_missing = (F.col("__station_at") < 0) | (F.col("__time_at") < 0)
-    rows = rows.where((F.col("pos") > 0) & (strip_whitespace(F.col("col")) != ""))
-    return rows.withColumn(
-        "line",
-        F.when(
-            required_missing,
-            F.raise_error(F.concat(F.lit("member lacks STATIONS_ID or MESS_DATUM: "), F.col("member_name"))),
-        ).otherwise(F.col("col")),
-    ).drop("col")
+    return rows.where((F.col("pos") > 0) & (strip_whitespace(F.col("col")) != "")).withColumnRenamed("col", "line")
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
@@ -144,7 +139,7 @@ def parse_readings(lines: DataFrame) -> DataFrame:
         "landed_at",
         "pos",
         strip_whitespace(field("__station_at")).alias("station_id"),
-        hour_stamp(strip_whitespace(field("__time_at"))).alias("datetime_utc"),
+        hour_stamp(F.coalesce(strip_whitespace(field("__time_at")), F.lit(""))).alias("datetime_utc"),
         reading(field("__temp_at")).alias("temperature_c"),
         reading(field("__hum_at")).alias("humidity_pct"),
         F.col("member_name").alias("source_file"),

@@ -51,7 +51,10 @@ def run_available(
         raise exc
 
 
-def split_path(path: str) -> tuple[str, str]:
-    """A table file path as (folder, file name), for streaming one file of a folder."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return folder or ".", name
+def landed_table(path: str) -> str:
+    """A stored table as the source of a file stream, whether it is one file or a folder of part files.
+
+    A file stream wants a folder or a pattern. The pattern made here fits ``path`` alone.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

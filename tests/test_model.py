@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.model import forest
+from lakeshore.model.payloads import validate_payloads
 from lakeshore.plans import sensors
 from lakeshore.plans.reference import reference_sql
+from lakeshore.schemas import MODEL_FEATURES
 
 from .oracle import check_against_sql
 
@@ -25,11 +27,17 @@ def test_no_series_in_both_sets(spark, tables):
     assert split.where("split = 'test'").count() > 0
 
 
-def test_train_series_count():
-    assert sensors.train_series_count(100) == 80
-    assert sensors.train_series_count(60) == 48
-    assert sensors.train_series_count(6) == 4
-    assert sensors.train_series_count(2) == 1
+def test_same_share_trains_at_every_fleet_size(spark):
+    for n, expected in ((100, 80), (81, 64), (60, 48), (6, 4), (3, 2)):
+        rows = spark.range(1, n + 1).selectExpr("'f' source_file", "cast(id as int) unit")
+        assert forest.grouped_split(rows).where("split = 'train'").count() == expected
+
+
+def test_payloads_that_are_no_single_json_object_are_rejected(spark):
+    good = "{" + ", ".join(f'"{name}": 1.5' for name in MODEL_FEATURES) + "}"
+    made_up = [good, good.replace('"', "'"), good + " x", good + "," + good, good + good, f"[{good}]", good[:-1], "", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(made_up)], "request_id int, payload string")
+    assert [r.request_id for r in validate_payloads(rows).where("accepted").collect()] == [0]
 
 
 def test_payload_validation_matches_reference_sql(spark, tables):

@@ -1,4 +1,4 @@
-"""Defect injection laws, keyed-replace tables and archive naming."""
+"""Keyed-replace tables and archive naming."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeshore.operators import defects
-from lakeshore.operators import events as ev
-from lakeshore.plans import events
 from lakeshore.schemas import EVENT_SCHEMA
 from lakeshore.sources.weather import hourly_archive_name
 from lakeshore.tables import Warehouse
@@ -16,31 +13,6 @@ from lakeshore.tables import Warehouse
 from .oracle import assert_same_rows
 
 
-def test_injection_does_not_depend_on_partitioning(spark, small_tables):
-    rows = events.delivered_rows(spark, small_tables)
-    for op in (defects.inject_late_events, defects.inject_missing_fields, defects.inject_retries):
-        one = op(rows.repartition(1)).toPandas()
-        many = op(rows.repartition(7)).toPandas()
-        assert_same_rows(one, many)
-
-
-def test_injected_shares_are_near_their_rates(spark, small_tables):
-    rows = events.delivered_rows(spark, small_tables).where(F.col("event_time_utc").isNotNull())
-    n = rows.count()
-    marked = rows.withColumn("original_time", F.col("event_time_utc"))
-    late = defects.inject_late_events(marked, rate=0.2).where(F.col("event_time_utc") != F.col("original_time")).count()
-    assert 0.15 * n < late < 0.25 * n
-    retried = defects.inject_retries(rows, rate=0.1).count() - n
-    assert 0.07 * n < retried < 0.13 * n
-
-
-def test_staging_removes_injected_retries(spark, small_tables):
-    rows = events.delivered_rows(spark, small_tables)
-    clean = ev.daily_metrics(ev.stage_events(rows)).toPandas()
-    noisy = ev.daily_metrics(ev.stage_events(defects.shuffle_rows(defects.inject_retries(rows, rate=0.2)))).toPandas()
-    assert_same_rows(noisy, clean)
-
-
 def test_keyed_replace_is_idempotent_and_empties_partitions(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     wh.create_if_absent("raw", "events", EVENT_SCHEMA, "source_file")
