@@ -8,6 +8,9 @@ decides its score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from io import BytesIO
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -221,10 +224,20 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> Mode
     """
     picked = [labels.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in ((0, 2 * most), (1, most))]
     picked = F.broadcast(picked[0].union(picked[1]))  # 3 * most rows of two numbers
-    rows = documents.where(F.octet_length("text").between(1, MOST_BYTES)).join(picked, "doc_id").select("text", "label", "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    kinds = {r["label"] for r in rows}
-    return train([r["text"] for r in rows], [r["label"] for r in rows]) if len(kinds) == 2 else float(*kinds or [0.5])
+    rows = documents.where(F.octet_length("text").between(1, MOST_BYTES)).join(picked, "doc_id").select("doc_id", "text", "label")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "label")), strict=True)]
+        found.sort()
+        kinds = {r[2] for r in found}
+        model = train([r[1] for r in found], [r[2] for r in found]) if len(kinds) == 2 else {"only": np.array([*kinds, 0.5][:1], float)}
+        np.savez(out := BytesIO(), **model)
+        yield pa.RecordBatch.from_pydict({"model": [out.getvalue()]})
+
+    # The sample is bounded, so one task can learn from it and leave the Spark driver's memory alone.
+    learnt = rows.repartition(1).mapInArrow(learn, "model binary").collect()
+    model = dict(np.load(BytesIO(learnt[0]["model"]))) if learnt else {"only": np.array([0.5])}
+    return float(model["only"][0]) if "only" in model else model
 
 
 def score(documents: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
