@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.model import forest
+from lakeshore.operators.incremental import EventTables
 from lakeshore.plans import events, sensors
 from lakeshore.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from lakeshore.sinks.exports import export_table, read_csv, write_jsonl_by_day
@@ -58,6 +59,34 @@ def test_row_stream_marts_any_split(spark, small_tables, scratch_dir):
     assert_same_rows(store.staged_events().drop("loaded_at").toPandas(), staged.toPandas())
 
 
+def test_marts_are_right_after_a_stop_between_staging_and_marts(spark, scratch_dir, monkeypatch):
+    # Made-up events for the test; the second delivery moves e1 to another day and user.
+    def land(name, *rows):
+        columns = ["source_file", *EVENT_FIELDS]
+        full = [{c: None for c in columns} | {"source_file": name, "event_type": "click"} | row for row in rows]
+        schema = pa.schema([(c, pa.string()) for c in columns])
+        os.makedirs(f"{scratch_dir}/landing", exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(full, schema), f"{scratch_dir}/landing/{name}.parquet")
+
+    def run():
+        return maintain_event_marts(event_log_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/wh", f"{scratch_dir}/ck")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    first = {"event_id": "e1", "event_time_utc": "2024-01-01T10:00:00Z", "user_id": "u1"}
+    land("a", first, first | {"event_id": "e2", "user_id": "u2"})
+    run()
+    land("b", first | {"event_time_utc": "2024-01-03T10:00:00Z", "user_id": "u3"})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(EventTables, "restate_daily", stop)
+        with pytest.raises(Exception):
+            run()
+    store = run()
+    assert {(str(r.date_utc), r.total_events) for r in store.daily_metrics().collect()} == {("2024-01-01", 1), ("2024-01-03", 1)}
+    assert {(r.user_id, r.events_in_session) for r in store.sessions().collect()} == {("u2", 1), ("u3", 1)}
+
+
 def test_scoring_stream_equals_batch_and_resumes(spark, small_tables, scratch_dir):
     model = sensors.saved_model(spark, small_tables, forest.ForestParams(num_trees=5, max_depth=4))
     src = pq.read_table(os.path.join(small_tables, "scoring_requests.parquet")).to_pandas()
