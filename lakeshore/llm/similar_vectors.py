@@ -20,14 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .common import groups, in_block_pairs, short_batches, stored
 from .components import smallest_reachable
 
 PROJECTIONS = 32
 MISSED = 0.002  # of the pairs at the least cosine
-ROWS_PER_BLOCK = 2048
-ROWS_PER_CELL = 64
+ROWS_PER_BLOCK = 4096
+ROWS_PER_CELL = 2048  # large cells need few lists, and each list sends every vector once
+STEPS = 1 << 14  # per unit of length, for projections as 16-bit numbers
 
 
 def directions(seed: int, width: int, n: int) -> np.ndarray:
@@ -58,12 +60,14 @@ def cells_of(vectors: np.ndarray, signs: int, lists: int) -> np.ndarray:
     return out
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """Rows of little-endian doubles."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
+def unit_rows(column: pa.Array, kind: str) -> np.ndarray:
+    """Vectors of length 1, in double precision, from rows of little-endian ``kind``."""
+    x = np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1).astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def links_of(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+def links_of(batches: Iterator[pa.RecordBatch], cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks: each vector's number of linked rows (``a`` and ``n``), and links that connect what all links connect (``a`` and ``b``)."""
 
     def out(a: np.ndarray, b: np.ndarray | None, n: np.ndarray | None) -> pa.RecordBatch:
@@ -72,18 +76,21 @@ def links_of(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
     for group in groups(batches, ["list", "cell", "low", "high"]):
         rep, weight, block = (group.column(c).to_numpy() for c in ("rep", "n_rows", "block"))
         which, low, high = (group.column(c)[0].as_py() for c in ("list", "low", "high"))
-        vectors, cells = matrix(group.column("vector").combine_chunks()), np.array(group.column("cells").to_pylist())
+        vectors = unit_rows(group.column("vector").combine_chunks(), kind)
+        cells = np.frombuffer(b"".join(group.column("cells").to_pylist()), "<i4").reshape(len(rep), -1)
         window, least = calibrated(vectors.shape[1], cosine)
-        places = (vectors @ directions(1, vectors.shape[1], PROJECTIONS)).astype(np.float32)
+        # Differences of unsigned numbers wrap around, so one comparison covers both sides of a window.
+        reach = np.uint16(min(ceil(window * STEPS) + 1, 2 * STEPS - 1))
+        places = np.rint(vectors @ directions(1, vectors.shape[1], PROJECTIONS) * STEPS).astype(np.int16).view(np.uint16).T.copy()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found_a, found_b = [], []
         for at in range(0, len(left), 256):
-            rows = left[at : at + 256]
-            counts = np.zeros((len(rows), len(right)), np.uint8)
-            for p in range(PROJECTIONS):
-                counts += np.abs(places[rows, p][:, None] - places[right, p]) <= window
+            rows, others = left[at : at + 256], right[at if low == high else 0 :]
+            counts = np.zeros((len(rows), len(others)), np.uint8)
+            for place in places:
+                counts += (place[rows] + reach)[:, None] - place[others] <= 2 * reach
             i, j = np.nonzero(counts >= least)
-            i, j = rows[i], right[j]
+            i, j = rows[i], others[j]
             once = i < j if low == high else np.ones(len(i), bool)
             once &= ~(cells[i, :which] == cells[j, :which]).any(1)
             i, j = i[once], j[once]
@@ -120,9 +127,11 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     those without a vec_id.
     """
     short_batches(embeddings.sparkSession, 4096)
+    single = isinstance(embeddings.schema["embedding"].dataType.elementType, T.FloatType)
+    kind, element = ("<f4", "float") if single else ("<f8", "double")
     fine = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    rows = stored(rows.withColumn("embedding", F.when(fine & F.col("vec_id").isNotNull(), F.transform("embedding", lambda x: x + F.lit(0.0)))), "vectors")
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>").alias("embedding"))
+    rows = rows.withColumn("embedding", F.when(fine & F.col("vec_id").isNotNull(), F.transform("embedding", lambda x: x + F.lit(0.0).cast(element))))
     digest = F.sha2(F.array_join(F.transform("embedding", lambda x: x.cast("string")), ","), 256)
     rows = rows.withColumn("digest", digest)
     kinds = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("vec_id", "embedding")).alias("x"), F.count("*").alias("n_rows"))
@@ -136,22 +145,21 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
             width = batch.column("width").to_numpy()
             for w in np.unique(width).tolist():
                 some = batch.filter(pa.array(width == w))
-                x = some.column("embedding").flatten().to_numpy().reshape(-1, w)
-                x = x / np.abs(x).max(1, keepdims=True)
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                own = pa.array([r.tobytes() for r in some.column("embedding").flatten().to_numpy().astype(kind).reshape(-1, w)])
+                cells = cells_of(unit_rows(own, kind), signs, lists)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("rep"), some.column("n_rows"), some.column("width"), pa.array([r.tobytes() for r in x]), pa.array(cells_of(x, signs, lists).tolist(), pa.list_(pa.int64()))],
-                    ["rep", "n_rows", "width", "vector", "cells"],
+                    [some.column("rep"), some.column("n_rows"), some.column("width"), own, pa.array([r.tobytes() for r in cells.astype("<i4")]), pa.array(cells.tolist(), pa.list_(pa.int32()))],
+                    ["rep", "n_rows", "width", "vector", "cells", "signs"],
                 )
 
-    schema = "rep long, n_rows long, width int, vector binary, cells array<long>"
+    schema = "rep long, n_rows long, width int, vector binary, cells binary, signs array<int>"
     vectors = stored(kinds.select("rep", "n_rows", "width", "embedding").mapInArrow(placed, schema), "vector_cells")
-    cells = vectors.select("*", F.posexplode("cells").alias("list", "sign")).withColumn("cell", F.col("sign") * 65536 + F.col("width")).drop("sign", "width")
+    cells = vectors.select("*", F.posexplode("signs").alias("list", "sign")).withColumn("cell", F.col("sign").cast("long") * 65536 + F.col("width")).drop("signs", "sign", "width")
     key = ["list", "cell"]
     blocks = cells.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key, F.ceil(F.col("n") / ROWS_PER_BLOCK).cast("int").alias("blocks"))
     task = [*key, "low", "high"]
     paired = in_block_pairs(cells.join(blocks, key), "cell", "blocks", F.xxhash64("rep")).drop("blocks")
-    links = paired.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: links_of(b, cosine), "a long, b long, n long")
+    links = paired.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: links_of(b, cosine, kind), "a long, b long, n long")
     links = stored(links, "vector_links")
     reached = smallest_reachable(links.where("b is not null").select("a", "b"))
     counts = links.where("n is not null").groupBy("a").agg(F.sum("n").alias("linked"))
