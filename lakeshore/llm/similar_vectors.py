@@ -29,6 +29,7 @@ PROJECTIONS = 32
 MISSED = 0.002  # of the pairs at the least cosine
 ROWS_PER_BLOCK = 4096
 ROWS_PER_CELL = 2048  # large cells need few lists, and each list sends every vector once
+MOST_SENT = 500_000  # cells, of 16 bytes each
 STEPS = 1 << 14  # per unit of length, for projections as 16-bit numbers
 
 
@@ -158,6 +159,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     key = ["list", "cell"]
     blocks = cells.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key, F.ceil(F.col("n") / ROWS_PER_BLOCK).cast("int").alias("blocks"))
     task = [*key, "low", "high"]
+    # A small list of cells goes to every task, so that the vectors are sent once; a long one is joined by key.
+    blocks = stored(blocks, "vector_blocks")
+    if blocks.count() <= MOST_SENT:
+        blocks = F.broadcast(blocks)
     paired = in_block_pairs(cells.join(blocks, key), "cell", "blocks", F.xxhash64("rep")).drop("blocks")
     links = paired.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: links_of(b, cosine, kind), "a long, b long, n long")
     links = stored(links, "vector_links")
