@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,19 @@ def station_day_coverage(hourly: DataFrame) -> DataFrame:
     )
 
 
+def missing_hours(hourly: DataFrame, threshold_hours: int = 4) -> DataFrame:
+    """Runs of more than ``threshold_hours`` hours without a reading, between a station's first and last one.
+
+    A station has one row per hour, so even a century of them fits one task.
+    """
+    rows = hourly.where(F.col("station_id").isNotNull()).select("station_id", "datetime_utc")
+    hour = F.expr("interval 1 hour")
+    after = F.lead("datetime_utc").over(Window.partitionBy("station_id").orderBy("datetime_utc"))
+    gaps = rows.select("station_id", (F.col("datetime_utc") + hour).alias("gap_start"), (after - hour).alias("gap_end"))
+    length = F.timestamp_diff("HOUR", F.col("gap_start"), F.col("gap_end")) + 1
+    return gaps.withColumn("missing_hours", length).where(F.col("missing_hours") > threshold_hours)
+
+
 def station_temperature_quantiles_approx(hourly: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per station with readings: exact count of non-null temperatures, approximate median and 95th percentile."""
     rows = hourly.where(F.col("temperature_c").isNotNull())

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...operators import audience
 from ...operators import events as ev
 from ...operators import quality as dq
 from ...operators import sessions as ss
@@ -256,3 +257,18 @@ def event_device_country_daily(spark: SparkSession, tables: str) -> DataFrame:
     return staged.groupBy("date_utc", "device", "country").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
+
+
+def session_funnel_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC date: sessions, and those with a page view, then a click, then a signup."""
+    return audience.session_funnel_daily(ss.number_sessions(event_staging(spark, tables, MART_COLUMNS)))
+
+
+def rolling_active_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct users of the last 1, 7 and 28 days, for every date."""
+    return audience.rolling_active_users(event_staging(spark, tables, "user_id"))
+
+
+def user_retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of the users first seen on a day that are active again on each later day."""
+    return audience.retention_cohorts(event_staging(spark, tables, "user_id"))

@@ -185,12 +185,12 @@ def fleet_risk_report(spark: SparkSession, tables: str) -> DataFrame:
     rows = cy.scoreable_rows(engine_features(spark, tables))
     latest = rows.groupBy(*SERIES_KEYS).agg(F.max("cycle").alias("cycle"))
     last_rows = rows.join(latest, [*SERIES_KEYS, "cycle"], "left_semi")
-    scored = forest.score(saved_model(spark, tables), last_rows)
-    ranked = scored.withColumn(
-        "risk_rank",
-        # One row per series reaches this window, so a single ordered task suffices.
-        F.row_number().over(Window.orderBy("predicted_rul", "source_file", "unit")).cast("bigint"),
-    )
+    # Whole cycles of remaining life cut the fleet into bands. Each is sorted on its own, after a count of those before it.
+    scored = dq.materialize(forest.score(saved_model(spark, tables), last_rows).withColumn("band", F.floor("predicted_rul")))
+    before = F.sum("count").over(Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1))
+    bands = scored.groupBy("band").count().select("band", F.coalesce(before, F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("predicted_rul", "source_file", "unit"))
+    ranked = scored.withColumn("place", place).join(bands, "band").withColumn("risk_rank", F.col("before") + F.col("place"))
     return ranked.select("source_file", "unit", "cycle", "predicted_rul", "risk_rank")
 
 
@@ -200,7 +200,6 @@ def scoring_payload_validation(spark: SparkSession, tables: str) -> DataFrame:
     return validate_payloads(requests).select("request_id", "received_at", "accepted", *MODEL_FEATURES)
 
 
-
 def cycle_stream_features(spark: SparkSession, tables: str) -> DataFrame:
     """Features without the label after streaming every delivery of ``cycle_lines``."""
     from ...session import run_dir

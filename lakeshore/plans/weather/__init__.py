@@ -238,3 +238,17 @@ def station_monthly_climate(spark: SparkSession, tables: str) -> DataFrame:
         F.avg("temp_min_c").alias("mean_daily_min_c"),
         F.avg("temp_max_c").alias("mean_daily_max_c"),
     )
+
+
+def station_gap_report(spark: SparkSession, tables: str, threshold_hours: int = 4) -> DataFrame:
+    """Per station, every run of more than ``threshold_hours`` consecutive hours without a reading."""
+    return wx.missing_hours(weather_hourly(spark, tables), threshold_hours)
+
+
+def archive_fetch_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The archives that the locations' nearest stations need, by file name, and whether each has landed."""
+    needed = nearest_station(spark, tables).groupBy("station_id").agg(F.count(F.lit(1)).alias("locations"))
+    needed = needed.withColumn("archive_name", F.format_string("stundenwerte_TU_%05d_akt.zip", "station_id"))
+    landed = spark.read.parquet(f"{tables}/station_archives.parquet").select("archive_name").distinct()
+    found = needed.join(landed.withColumn("landed", F.lit(True)), "archive_name", "left")
+    return found.select("station_id", "archive_name", "locations", F.coalesce("landed", F.lit(False)).alias("landed"))

@@ -25,6 +25,9 @@ QUERIES = [
     "dq_negative_sessions",
     "events_quality_gate",
     "event_device_country_daily",
+    "session_funnel_daily",
+    "rolling_active_users",
+    "user_retention_cohorts",
 ]
 
 
@@ -34,7 +37,27 @@ def test_matches_reference_sql(spark, tables, name):
     check_against_sql(df, tables, reference_sql(PKG, name))
 
 
-@pytest.mark.parametrize("name", ["event_staging", "daily_metrics", "user_sessions"])
+@pytest.mark.parametrize("name", ["event_staging", "daily_metrics", "user_sessions", "session_funnel_daily", "rolling_active_users", "user_retention_cohorts"])
 def test_odd_rows_match_reference_sql(spark, odd_tables, name):
     df = getattr(events, name)(spark, odd_tables)
     check_against_sql(df, odd_tables, reference_sql(PKG, name))
+
+
+def test_estimated_daily_users_are_within_five_percent(spark, tables):
+    exact = {r["date_utc"]: r["active_users"] for r in events.daily_metrics(spark, tables).collect()}
+    estimated = {r["date_utc"]: r["active_users_estimate"] for r in events.daily_active_users_approx(spark, tables).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[d] - n) <= max(1, 0.05 * n) for d, n in exact.items())
+
+
+def test_estimated_session_quantiles_stand_at_their_rank(spark, tables):
+    sessions = events.user_sessions(spark, tables).toPandas()
+    days = sessions.groupby(sessions["session_start"].dt.date)["session_duration_seconds"]
+    rows = events.session_duration_quantiles_approx(spark, tables).collect()
+    assert len(rows) == len(days)
+    for row in rows:
+        durations = days.get_group(row["date_utc"])
+        assert row["sessions"] == len(durations)
+        for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            slack = 1 / len(durations) + 0.001
+            assert (durations < row[name]).mean() - slack <= share <= (durations <= row[name]).mean() + slack

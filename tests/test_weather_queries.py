@@ -108,7 +108,7 @@ def expected_hourly(tables):
     return python_hourly(tables)
 
 
-@pytest.mark.parametrize("name", ["station_catalog", "listed_station_ids", "nearest_station"])
+@pytest.mark.parametrize("name", ["station_catalog", "listed_station_ids", "nearest_station", "archive_fetch_list"])
 def test_matches_reference_sql(spark, tables, name):
     check_against_sql(getattr(weather, name)(spark, tables), tables, reference_sql(PKG, name))
 
@@ -208,3 +208,37 @@ def test_monthly_climate_from_daily(spark, tables, expected_hourly):
     ).reset_index()
     got = weather.station_monthly_climate(spark, tables).toPandas()
     assert_same_rows(got, exp)
+
+
+@pytest.mark.parametrize("threshold", [0, 4])
+def test_gaps_are_the_hours_without_a_reading(spark, tables, expected_hourly, threshold):
+    rows = []
+    for station, hours in expected_hourly.groupby("station_id")["datetime_utc"]:
+        present, run = set(hours), []
+        for hour in pd.date_range(hours.min(), hours.max(), freq="h"):
+            if hour not in present:
+                run.append(hour)
+                continue
+            if len(run) > threshold:
+                rows.append((station, run[0], run[-1], len(run)))
+            run = []
+    expected = pd.DataFrame(rows, columns=["station_id", "gap_start", "gap_end", "missing_hours"])
+    assert_same_rows(weather.station_gap_report(spark, tables, threshold).toPandas(), expected)
+
+
+def test_estimated_temperature_quantiles_stand_at_their_rank(spark, tables, expected_hourly):
+    stations = expected_hourly.dropna(subset=["temperature_c"]).groupby("station_id")["temperature_c"]
+    rows = weather.station_temperature_quantiles_approx(spark, tables).collect()
+    assert len(rows) == len(stations)
+    for row in rows:
+        values = stations.get_group(row["station_id"])
+        assert row["readings"] == len(values)
+        for name, share in (("median_c", 0.5), ("p95_c", 0.95)):
+            slack = 1 / len(values) + 0.001
+            assert (values < row[name]).mean() - slack <= share <= (values <= row[name]).mean() + slack
+
+
+def test_incomplete_days_are_the_latest_short_ones(spark, tables, expected_hourly):
+    daily = python_daily(expected_hourly)
+    short = daily[daily["hours_count"] < 20].sort_values(["date_utc", "station_id"], ascending=[False, True]).head(30)
+    assert_same_rows(weather.dq_incomplete_days(spark, tables).toPandas(), short[["station_id", "date_utc", "hours_count"]])
