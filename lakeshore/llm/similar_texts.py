@@ -49,7 +49,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def sketched(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (a digest of the set, null for an empty one) and bands of every row."""
+    """doc_id, text_hash, n_shingles, set_id (a digest of the set, null for an empty one) and bands of every row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,14 +68,15 @@ def sketched(documents: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
             )
 
-    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+    return documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>")
 
 
 class SignatureTree:
@@ -170,14 +171,14 @@ def similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     """Links within each group of shingle sets that arrive together."""
     ids_a, ids_b = [], []
     for group in groups(batches, ["region", "low", "high"]):
-        block, rep = group.column("block").to_numpy(), group.column("rep").to_numpy()
+        block, node = group.column("block").to_numpy(), group.column("node").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
         bits = max(256, 1 << int(8 * max(map(len, sets)) - 1).bit_length())
         sides = []
         for side in sorted({*block.tolist()}):
             at = np.flatnonzero(block == side)
-            at = at[np.lexsort([rep[at], [int(sets[i][0]) for i in at], [len(sets[i]) for i in at]])]
-            sides.append((rep[at], SignatureTree([sets[i] for i in at], min(bits, 1 << 16))))
+            at = at[np.lexsort([node[at], [int(sets[i][0]) for i in at], [len(sets[i]) for i in at]])]
+            sides.append((node[at], SignatureTree([sets[i] for i in at], min(bits, 1 << 16))))
         same = group.column("low")[0].as_py() == group.column("high")[0].as_py()
         if same or len(sides) == 2:
             (left, tree), (right, other) = sides[0], sides[-1]
@@ -191,34 +192,42 @@ def similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 
 def linked_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The sketches of all rows of ``documents`` (doc_id, text), and for each set_id its smallest doc_id ``rep`` and ``component``."""
+    """The sketches of all rows of ``documents`` (doc_id, text), and for each set_id its smallest doc_id ``rep`` and ``component``.
+
+    Components are numbers of sets, not doc_ids: different texts may have the same doc_id.
+    """
     rows = stored(sketched(documents, size), "text_sketches")
-    sets = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("x"))
-    sets = stored(sets.selectExpr("set_id", "x.doc_id rep", "x.n_shingles", "x.bands"), "text_sets")
-    banded = sets.select("rep", "n_shingles", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("rep").alias("first"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("members"))
+    sets = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("x"))
+    sets = sets.selectExpr("set_id", "x.doc_id rep", "x.text_hash", "x.n_shingles", "x.bands", "monotonically_increasing_id() node")
+    sets = stored(sets, "text_sets")
+    links = links_where_met(documents, sets, sets.select("node", "n_shingles", F.explode("bands").alias("band")), size, percent)
+    reached = smallest_reachable(links)
+    return rows, sets.join(reached, F.col("node") == F.col("id"), "left").select("set_id", "rep", F.coalesce("component", "node").alias("component"))
+
+
+def links_where_met(documents: DataFrame, sets: DataFrame, banded: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the nodes of ``banded`` (node, n_shingles, band) that have a band in common."""
+    met = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("node").alias("first"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
     # Near copies meet in many bands; a band with the same members as another one adds nothing.
     regions = met.where("n > 1").groupBy("n", "shingles", "first", "members").agg(F.min("band").alias("band"))
     regions = regions.select("band", F.ceil(F.greatest(F.col("n") / TEXTS_PER_BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK)).cast("int").alias("blocks"))
-    members = in_block_pairs(banded.join(regions, "band"), "band", "blocks", F.xxhash64("rep"))
-    wanted = members.groupBy("rep").agg(F.collect_set(F.struct(F.col("band").alias("region"), "low", "high", "block")).alias("places"))
-    wanted = wanted.join(sets.select("rep", "set_id"), "rep")
+    members = in_block_pairs(banded.join(regions, "band"), "band", "blocks", F.xxhash64("node"))
+    wanted = members.groupBy("node").agg(F.collect_set(F.struct(F.col("band").alias("region"), "low", "high", "block")).alias("places"))
+    wanted = wanted.join(sets.select("node", "rep", "text_hash", "set_id"), "node")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
-            # Another text may have the same doc_id.
+            # Another text may have the same doc_id and hash.
             same = [blake2b(s, digest_size=16).digest() == i for s, i in zip(found, batch.column("set_id").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("places"), pa.array(found, pa.binary())], ["rep", "places", "shingles"]).filter(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("places"), pa.array(found, pa.binary())], ["node", "places", "shingles"]).filter(pa.array(same, pa.bool_()))
 
-    texts = documents.withColumnRenamed("doc_id", "rep").join(wanted, "rep").select("rep", "places", "set_id", "text")
+    texts = documents.selectExpr("doc_id rep", "xxhash64(text) text_hash", "text").join(wanted, ["rep", "text_hash"]).select("node", "places", "set_id", "text")
     place = "struct<region:long,low:int,high:int,block:int>"
-    placed = texts.mapInArrow(with_sets, f"rep long, places array<{place}>, shingles binary")
-    placed = placed.select("rep", "shingles", F.explode("places").alias("place")).select("place.*", "rep", "shingles")
+    placed = texts.mapInArrow(with_sets, f"node long, places array<{place}>, shingles binary")
+    placed = placed.select("node", "shingles", F.explode("places").alias("place")).select("place.*", "node", "shingles")
     task = ["region", "low", "high"]
-    links = placed.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: similar(b, percent), "a long, b long")
-    reached = smallest_reachable(links)
-    return rows, sets.join(reached, F.col("rep") == F.col("id"), "left").select("set_id", "rep", F.coalesce("component", "rep").alias("component"))
+    return placed.repartition(*task).sortWithinPartitions(*task).mapInArrow(lambda b: similar(b, percent), "a long, b long")
 
 
 def join_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -231,8 +240,9 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     short_batches(documents.sparkSession)
     rows, parts = linked_sets(documents.selectExpr("cast(doc_id as long) doc_id", "text"), size, percent)
+    parts = parts.join(parts.groupBy("component").agg(F.min("rep").alias("smallest")), "component").select("set_id", "smallest")
     joined = rows.select("doc_id", "n_shingles", "set_id").join(parts, "set_id", "left")
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return joined.select("doc_id", "n_shingles", own.alias("component_id"))
 
 

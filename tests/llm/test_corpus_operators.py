@@ -146,6 +146,15 @@ def test_similar_texts_equal_all_pairs(spark, odd, none, monkeypatch):
     assert similar_texts.one_of_each(odd).columns == odd.columns
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rng = random.Random(7)
+    rows = [(i // 40, " ".join(f"w{rng.randrange(500)}" for _ in range(30))) for i in range(80)]
+    rows.append((0, rows[70][1]))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in similar_texts.one_of_each(documents).collect()) == sorted({text: (i, text) for i, text in rows}.values())
+    assert Counter(r.component_id for r in similar_texts.join_similar(documents).collect()) == {0: 42, 1: 39}
+
+
 def vectors(spark, rng, n=400, width=24):
     x = rng.normal(size=(n, width))
     for i in range(0, n, 4):
