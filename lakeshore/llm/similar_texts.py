@@ -1,7 +1,10 @@
 """Texts whose word shingles have a high Jaccard similarity, joined over signature trees.
 
-Texts that could be similar meet by the smallest hashes of their shingles.
-Where they meet, a tree stands over their signatures, bitmaps of hashed
+Most similar texts meet by the smallest hashes of their shingles. Those that
+don't are then found by parts of their sets, one of which any two similar sets
+have in common; only parts that stand in several components count there, and
+parities of hashed shingles rule out most pairs.
+Where texts meet, a tree stands over their signatures, bitmaps of hashed
 shingles: each node has the union of the bitmaps under it and their range of
 sizes. Two nodes are compared only if some pair under them could share
 enough, and two texts by their exact shingles.
@@ -21,7 +24,7 @@ from .common import groups, in_block_pairs, short_batches, stored, with_text_col
 from .components import smallest_reachable
 from .words import mixed, word_hashes, words_of
 
-BANDS, HASHES = 9, 3  # two texts of similarity 0.9 share no band once in 100,000 times, of 0.8 once in 700
+BANDS, HASHES = 9, 3  # two texts of similarity 0.9 share no band once in 100,000 times, of 0.8 once in 700; they meet by parts
 FACTORS = np.random.default_rng(97).integers(1, 2**62, (BANDS, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FAN = 8
 TEXTS_PER_BLOCK, SHINGLES_PER_BLOCK = 2048, 2_000_000
@@ -48,8 +51,69 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def sketched(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, set_id (a digest of the set, null for an empty one) and bands of every row."""
+def most_unshared(a: int, b: int, percent: int) -> int:
+    """How many shingles at most stand in only one of two similar sets of ``a`` and ``b`` shingles."""
+    return (100 - percent) * (a + b) // (100 + percent)
+
+
+def common_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, at least one of which every other similar set has too.
+
+    Sets meet in the range of sizes, between powers of two, that the larger one is in. There each is cut into
+    the same number of parts by its shingles' values. If d shingles are unshared, at most d parts differ, so among
+    the first d + 1 parts of each set, in one order for all, is a common one. Large parts come first: they are rarely
+    shared by chance.
+    """
+    n, out = len(shingles), [shingles[:0]]
+    largest = 100 * n // percent
+    for power in range(n.bit_length(), largest.bit_length() + 1):
+        top = (1 << power) - 1
+        unshared = most_unshared(n, min(top, largest), percent)
+        if not unshared:  # only an equal set is similar
+            continue
+        count = 5 * (most_unshared(top, top, percent) + 1) // 4
+        place = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+        at = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        keys = mixed(np.add.reduceat(shingles, at) + np.uint64(power))
+        out.append(keys[np.lexsort([keys, -np.diff(at, append=n)])[: unshared + 1]])
+        if len(at) <= unshared:  # empty parts come last in the order
+            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[at])
+            out.append(mixed(empty + np.uint64(power << 32)))
+    return np.concatenate(out)
+
+
+def parities(shingles: np.ndarray) -> bytes:
+    """A bitmap of which places an odd number of shingles fall on; those of two sets differ in no more bits than the sets in shingles."""
+    bits = max(64, 2 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs from different components, within each group of sets that arrive together, that could be similar by size and parities."""
+    for group in groups(batches, ["band", "low", "high"]):
+        group = group.sort_by("n_shingles")
+        node, size, component, block = (group.column(c).to_numpy() for c in ("node", "n_shingles", "component", "block"))
+        maps = [np.frombuffer(m, np.uint64) for m in group.column("parities").to_pylist()]
+        width = min(map(len, maps))
+        # Folded to half its bits, a bitmap is that of half as many places.
+        bitmap = np.stack([np.bitwise_xor.reduce(m.reshape(-1, width), 0) for m in maps])
+        same = group.column("low")[0].as_py() == group.column("high")[0].as_py()
+        ends = np.searchsorted(size, 100 * size // percent, "right")
+        found = [(node[:0], node[:0])]
+        for i, end in enumerate(ends.tolist()):
+            others = np.arange(i + 1, end)
+            others = others[(component[i + 1 : end] != component[i]) & (same | (block[i + 1 : end] != block[i]))]
+            apart = np.bitwise_count(bitmap[others] ^ bitmap[i]).sum(1, dtype=np.int64)
+            others = others[apart <= most_unshared(size[i], size[others], percent)]
+            found.append((np.full(len(others), node[i]), node[others]))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def sketched(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles, set_id (a digest of the set, null for an empty one), bands, parts and parities of every row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,11 +136,13 @@ def sketched(documents: DataFrame, size: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([common_parts(s, percent).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([parities(s) if len(s) else None for s in sets], pa.binary()),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "bands", "parts", "parities"],
             )
 
-    return documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>")
+    return documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>, parts array<long>, parities binary")
 
 
 class SignatureTree:
@@ -196,22 +262,44 @@ def linked_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFram
 
     Components are numbers of sets, not doc_ids: different texts may have the same doc_id.
     """
-    rows = stored(sketched(documents, size), "text_sketches")
+    rows = stored(sketched(documents, size, percent), "text_sketches")
     sets = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("x"))
     sets = sets.selectExpr("set_id", "x.doc_id rep", "x.text_hash", "x.n_shingles", "x.bands", "monotonically_increasing_id() node")
     sets = stored(sets, "text_sets")
     links = links_where_met(documents, sets, sets.select("node", "n_shingles", F.explode("bands").alias("band")), size, percent)
     reached = smallest_reachable(links)
-    return rows, sets.join(reached, F.col("node") == F.col("id"), "left").select("set_id", "rep", F.coalesce("component", "node").alias("component"))
-
 
-def links_where_met(documents: DataFrame, sets: DataFrame, banded: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between the nodes of ``banded`` (node, n_shingles, band) that have a band in common."""
+    def with_components(some: DataFrame) -> DataFrame:
+        return some.join(reached, F.col("node") == F.col("id"), "left").withColumn("component", F.coalesce("component", "node")).drop("id")
+
+    # Of the rows with equal sets, only the one that stands for them gives its parts.
+    own = ["set_id", "doc_id", "text_hash"]
+    parted = with_components(sets.withColumnRenamed("rep", "doc_id").select(*own, "node", "n_shingles")).join(rows.select(*own, "parts", "parities"), own)
+    parts = parted.select("node", "n_shingles", "component", F.explode("parts").alias("band"))
+    between = parts.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    met = stored(parts.join(between, "band").select("node", "n_shingles", "band").distinct(), "text_parts")
+    task = ["band", "low", "high"]
+    members = where_met(met).join(parted.select("node", "component", "parities"), "node").repartition(*task).sortWithinPartitions(*task)
+    pairs = stored(members.mapInArrow(lambda b: close_pairs(b, percent), "a long, b long").distinct(), "text_pairs")
+    if not pairs.isEmpty():
+        ends = pairs.select(F.xxhash64("a", "b").alias("band"), F.explode(F.array("a", "b")).alias("node"))
+        more = links_where_met(documents, sets, ends.join(sets.select("node", "n_shingles"), "node"), size, percent)
+        reached = smallest_reachable(reached.selectExpr("id a", "component b").union(more))
+    return rows, with_components(sets).select("set_id", "rep", "component")
+
+
+def where_met(banded: DataFrame) -> DataFrame:
+    """The rows of ``banded`` (node, n_shingles, band) whose band has several nodes, sent to pairs of blocks."""
     met = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("node").alias("first"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
     # Near copies meet in many bands; a band with the same members as another one adds nothing.
     regions = met.where("n > 1").groupBy("n", "shingles", "first", "members").agg(F.min("band").alias("band"))
     regions = regions.select("band", F.ceil(F.greatest(F.col("n") / TEXTS_PER_BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK)).cast("int").alias("blocks"))
-    members = in_block_pairs(banded.join(regions, "band"), "band", "blocks", F.xxhash64("node"))
+    return in_block_pairs(banded.join(regions, "band"), "band", "blocks", F.xxhash64("node"))
+
+
+def links_where_met(documents: DataFrame, sets: DataFrame, banded: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the nodes of ``banded`` (node, n_shingles, band) that have a band in common."""
+    members = where_met(banded)
     wanted = members.groupBy("node").agg(F.collect_set(F.struct(F.col("band").alias("region"), "low", "high", "block")).alias("places"))
     wanted = wanted.join(sets.select("node", "rep", "text_hash", "set_id"), "node")
 

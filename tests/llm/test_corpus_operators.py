@@ -146,6 +146,31 @@ def test_similar_texts_equal_all_pairs(spark, odd, none, monkeypatch):
     assert similar_texts.one_of_each(odd).columns == odd.columns
 
 
+def test_no_link_at_the_threshold_is_lost(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(0, 10_000, 2):
+        n = rng.choice([4, 8, 9, 18, 27, 36])  # with n // 9 or no words replaced, and one added for 4 and 8, they share 80 % or more
+        words = [f"w{i}x{k}" for k in range(n)]
+        other = [*words, "more"] if n < 9 else [f"v{i}x{k}" if k < n // 9 else w for k, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(other))]
+    found = similar_texts.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_similar_sets_have_a_common_part():
+    rng = np.random.default_rng(10)
+    for percent in (50, 80, 90):
+        for _ in range(3000):
+            n = int(rng.integers(1, 300))
+            a = rng.integers(0, 2**64, n, dtype=np.uint64)
+            gone = int(rng.integers(0, n - -(-n * percent // 100) + 1))
+            new = (100 * (n - gone) - percent * n) // percent
+            b = np.append(a[gone:], rng.integers(0, 2**64, int(rng.integers(0, new + 1)), dtype=np.uint64))
+            if gone or len(b) > n:
+                assert np.intersect1d(*(similar_texts.common_parts(np.sort(x), percent) for x in (a, b))).size, (percent, n, gone, len(b))
+
+
 def test_different_texts_with_one_id_all_stay(spark):
     rng = random.Random(7)
     rows = [(i // 40, " ".join(f"w{rng.randrange(500)}" for _ in range(30))) for i in range(80)]
