@@ -2,7 +2,7 @@
 
 Minimum bin slack: of the lengths that wait, the longest opens a sequence, and
 a subset-sum over a bitset of reachable fills picks the others that come
-closest to filling it.
+closest to filling it. If they leave a gap, another piece is cut to close it.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024
     """Encode every whole ``text``, add ``end_id`` and place all ids in sequences of at most ``capacity``.
 
     A document fills whole sequences alone; what is left of it is one piece
-    that shares a sequence with others. Each task packs the documents that it
-    reads, so nothing is shuffled, and at most the last sequence of a task is
-    far from full. Returns a row per piece: doc_id, start (the document's ids
+    that shares a sequence with others, cut again only where no whole pieces
+    fill one. Each task packs the documents that it reads, so nothing is
+    shuffled, and only the last sequence of a task may not be full. Returns a row per piece: doc_id, start (the document's ids
     before it), length, doc_tokens, sequence_id, offset (in its sequence) and
     ids (binary, little-endian unsigned 32-bit). A null or empty text is a
     piece of one end id; repeated rows are packed each.
@@ -67,14 +67,27 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024
         waiting: dict[int, list[tuple]] = {}
         count = 0
 
-        def filled(last: bool) -> Iterator[tuple]:
-            """Pieces that wait, placed; unless it is the last call, sequences that aren't full stay."""
+        def filled(cut: bool, last: bool = False) -> Iterator[tuple]:
+            """Pieces that wait, placed in full sequences, with ``cut`` by cutting some; the last call places all."""
             nonlocal sequence, count
             counts = {k: len(v) for k, v in waiting.items()}
             while counts:
                 taken, fill = fullest(counts, capacity)
-                if fill < capacity and not last:
-                    break
+                if gap := capacity - fill:
+                    # Every other piece is longer than the gap, or it would have been taken.
+                    longest = max((k for k, n in counts.items() if n > taken.get(k, 0)), default=0)
+                    if cut and longest:
+                        doc_id, start, total, ids = waiting[longest].pop()
+                        counts[longest] -= 1
+                        if not counts[longest]:
+                            del counts[longest], waiting[longest]
+                        for length, piece in ((longest - gap, (doc_id, start + gap, total, ids[4 * gap :])), (gap, (doc_id, start, total, ids[: 4 * gap]))):
+                            waiting.setdefault(length, []).append(piece)
+                            counts[length] = counts.get(length, 0) + 1
+                        count += 1
+                        taken[gap] = taken.get(gap, 0) + 1
+                    elif not last:
+                        break
                 for _ in range(min(counts[k] // n for k, n in taken.items())):
                     offset = 0
                     for length, n in taken.items():
@@ -106,11 +119,11 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024
                     count += 1
             if count >= WAITING:
                 pieces += filled(False)
-                if count >= WAITING:  # lengths that never fill a sequence together
+                if count >= WAITING:  # lengths that don't fill a sequence together
                     pieces += filled(True)
             if pieces:
                 yield rows_of(pieces)
-        if pieces := list(filled(True)):
+        if pieces := list(filled(True, last=True)):
             for at in range(0, len(pieces), 4096):
                 yield rows_of(pieces[at : at + 4096])
 

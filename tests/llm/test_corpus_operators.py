@@ -69,6 +69,16 @@ def test_packing_keeps_every_id_once_without_gaps(spark, odd, none):
     assert packing.pack(none, path, 0).count() == 0
 
 
+def test_packing_cuts_copies_that_fill_no_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WAITING", 100)
+    copies = spark.range(700).selectExpr("id doc_id", "repeat(' a', 39) text").coalesce(1)
+    pieces = packing.pack(copies, tokenizer_path("byte_bpe_50k.json"), 0, 64).toPandas()
+    fills = pieces.groupby("sequence_id").length.sum()
+    assert fills.max() == 64 and (fills < 64).sum() <= 1 and fills.sum() == 700 * 40
+    for _, own in pieces.sort_values("start").groupby("doc_id"):
+        assert own.start.tolist() == [0, *own.length.cumsum().tolist()[:-1]] and len(b"".join(own.ids)) == 4 * 40
+
+
 def test_fullest_window_equals_trying_all_subsets():
     rng = random.Random(4)
     for _ in range(200):
