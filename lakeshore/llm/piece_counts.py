@@ -44,6 +44,8 @@ class PieceCounter:
         if "".join(model.encode(" x  y ", out_type=str)) != "▁▁x▁▁y▁":
             raise ValueError("the model must keep white space and put one space before a text")
         self.number = number
+        # White space that no piece holds stands alone.
+        self.lone = [c for c in b"\t\n\v\f\r" if not any(chr(c) in piece for piece in number)]
         scores = {i: model.get_score(i) for i in number.values()}
         ranks = {s: r for r, s in enumerate(sorted(set(scores.values()), reverse=True))}
         pairs = {}
@@ -141,9 +143,9 @@ class PieceCounter:
         full = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][full], 0x20)
         offsets = offsets + np.append(0, np.cumsum(full))
-        space, control = data == 0x20, (data >= 0x09) & (data <= 0x0D)
-        cut = control.copy()
-        cut[1:] |= control[:-1] | space[1:] & ~space[:-1]
+        space, lone = data == 0x20, np.isin(data, self.lone)
+        cut = lone.copy()
+        cut[1:] |= lone[:-1] | space[1:] & ~space[:-1]
         cut[offsets[:-1][full]] = True
         starts = np.flatnonzero(cut)
         hashes, first, each = np.unique(run_hashes(data, starts, CODES), return_index=True, return_inverse=True)

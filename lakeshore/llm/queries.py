@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import run_dir
 
-from . import inner_products, mixing, packing, piece_counts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
+from . import inner_products, mixing, packing, piece_counts, piece_texts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
 from .common import held_out, labels_of, table
 from .tokens import tokenizer_path
 
@@ -81,3 +81,11 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that decides on each page's URL."""
     return url_rules.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's sentence-piece ids and of the text that they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = piece_texts.encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model)
+    digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
+    return piece_texts.decode_pieces(digests, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -18,7 +18,9 @@ import pyarrow as pa
 from .words import CODES, SPACE, run_hashes, text_bytes, words_of
 
 KEPT_WORDS = 1_000_000
-WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WORDS_JOINED = 64
+WIDE = "\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WHITE = "\\t-\\r " + WIDE
 # First bytes of the white space characters outside ASCII.
 WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -43,8 +45,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # Byte-level vocabularies give white space ids and join one space to the word after it; the others drop it.
         self.spaced = self.tokenizer.normalizer is None
+        self.between = "\n" if self.spaced else " | "
+        self.between_id = self.tokenizer.encode(self.between, add_special_tokens=False).ids[0]
+        self.joins_badly = re.compile(f".[{WHITE}]|^[\\t-\\r{WIDE}]|^ ?$|[|]", re.DOTALL).search
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.mixed_space = re.compile(f"[{WHITE}](?![{WHITE[7:]}])[{WHITE}]|[{WHITE[7:]}][{WHITE}]").search
+        self.mixed_space = re.compile(f"[{WHITE}][{WIDE}]|[{WIDE}][{WHITE}]").search
         self.forget()
 
     def forget(self) -> None:
@@ -52,10 +57,36 @@ class TextEncoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(KEPT_WORDS + 1, np.int64)
 
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.
+
+        Words are joined in groups and their ids cut at the separator, as the
+        library takes longer over many short texts. Words that could merge
+        with a separator, and groups that don't come apart again, are encoded
+        word by word.
+        """
+        alone = [i for i, w in enumerate(words) if self.joins_badly(w)]
+        joined = sorted(set(range(len(words))) - set(alone))
+        groups = [joined[at : at + WORDS_JOINED] for at in range(0, len(joined), WORDS_JOINED)]
+        out: list[list[int]] = [[]] * len(words)
+        texts = [self.between.join([words[i] for i in group]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = [*found.ids, self.between_id]
+            if ids.count(self.between_id) != len(group):
+                alone += group
+                continue
+            at = 0
+            for i in group:
+                end = ids.index(self.between_id, at)
+                out[i], at = ids[at:end], end + 1
+        for i, found in zip(alone, self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False), strict=True):
+            out[i] = found.ids
+        return out
+
     def learn(self, hashes: list[int], words: list[str]) -> None:
         """Keep the ids of new words."""
         for at in range(0, len(words), 4096):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words[at : at + 4096], add_special_tokens=False)]
+            found = self.ids_of(words[at : at + 4096])
             first, begin = len(self.number), self.ends[len(self.number)]
             ends = begin + np.cumsum([len(x) for x in found])
             while ends[-1] > len(self.ids):

@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeshore.llm import inner_products, mixing, packing, piece_counts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
+from lakeshore.llm import inner_products, mixing, packing, piece_counts, piece_texts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
 from lakeshore.llm.tokens import TextEncoder, tokenizer_path
 
-ODD_TEXTS = [None, "", " ", "a", "\n\n a  b\tc \n", "don't (stop) it's'LL 12,5", "é̀ Σ ΑΣ. ½²x", "a\xa0 b 　c", "\x1c a\x1fb\x85 c", "😀👍🏽 z", "x" * 3000, "ab " * 4000, "<|endoftext|> x<|endoftext|>", "▁ ▁▁a▁b ▁"]
+ODD_TEXTS = [None, "", " ", "a", "\n\n a  b\tc \n", "don't (stop) it's'LL 12,5", "é̀ Σ ΑΣ. ½²x", "a\xa0 b 　c", "\x1c a\x1fb\x85 c", "😀👍🏽 z", "x" * 3000, "ab " * 4000, "<|endoftext|> x<|endoftext|>", "▁ ▁▁a▁b ▁", "x;\r\n {\r\r\n"]
 COLUMNS = "doc_id long, text string, source string, size string"
 
 
@@ -104,6 +104,22 @@ def test_piece_counts_equal_the_library(odd, none):
     assert len(rows) == odd.count() and piece_counts.count_tokens(none, path).count() == 0
 
 
+def test_prefix_table_equals_the_library_both_ways(spark, odd, none):
+    path = tokenizer_path("piece_bpe_32k.model")
+    own = piece_texts.PieceTexts(path)
+    rng = random.Random(6)
+    texts = ODD_TEXTS + ["".join(rng.choices("  \n\rthearing▁é12½;{}", k=60)) for _ in range(500)] + ["the" * 3000 + " " * 500]
+    ids, at = own.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [own.model.encode(t or "") for t in texts]
+    strange = [[rng.choice([0, 1, 2, 3, 198, 259, 300, 1318, 28705, rng.randrange(32000)]) for _ in range(rng.randrange(7))] for _ in range(500)]
+    assert [own.decode(pa.array([x], pa.list_(pa.int32())))[0].as_py() for x in strange] == [own.model.decode(x) if x else "" for x in strange]
+    encoded = piece_texts.encode_pieces(odd.withColumn("ids", odd.doc_id), path)
+    for a, b in zip(odd.collect(), piece_texts.decode_pieces(encoded, path).collect(), strict=True):
+        assert (b.doc_id, b.source, b.ids) == (a.doc_id, a.source, own.model.encode(a.text or "", add_eos=True))
+        assert b.text == (a.text or "").replace("▁", " ")
+    assert piece_texts.decode_pieces(piece_texts.encode_pieces(none, path), path).count() == 0
+
+
 def test_mix_meets_targets_in_whole_copies(spark, odd, none):
     rng = random.Random(5)
     rows = [(i, "w " * (40 if i % 3 else rng.randint(0, 300)), f"s{min(i % 7, 3)}" if i % 11 else None, None) for i in range(900)]
