@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import run_dir
 
-from . import inner_products, mixing, packing, piece_counts, piece_texts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
+from . import filter_audit, inner_products, mixing, packing, piece_counts, piece_texts, quality, similar_texts, similar_vectors, token_files, toxicity, url_rules
 from .common import held_out, labels_of, table
 from .tokens import tokenizer_path
 
@@ -89,3 +89,10 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_texts.encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model)
     digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
     return piece_texts.decode_pieces(digests, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents, in all 120 orders."""
+    failed = filter_audit.failed_filters(table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(failed.join(marks, "doc_id", "left").withColumn("part", F.coalesce("lang", F.lit(""))))
