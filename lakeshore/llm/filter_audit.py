@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import with_text_columns
+from .common import stored, with_text_columns
 from .words import BYTES_AT_ONCE, WORD_CODES, run_hashes, text_bytes
 
 FILTERS = "ABCDE"
@@ -135,9 +135,9 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     counted = with_text_columns(keyed.withColumn("same", F.unhex(F.sha2("text", 256))), text_counts, "words long, different long, points long, capitals long, symbols long", keep_text=False)
     fails = [F.col("words") < 100, 100 * F.col("different") < 80 * F.col("words"), 100 * F.col("capitals") > 10 * F.col("points"), F.col("symbols") > 0]
     bits = sum((f.cast("int") * (1 << i) for i, f in enumerate(fails)), F.lit(0))
-    rows = counted.select("doc_id", "same", "row", bits.alias("bits"))
+    rows = stored(counted.select("doc_id", "same", "row", bits.alias("bits")), "filters")
     # Matching on both columns spreads the copies of one text, however many, over all tasks.
-    first = counted.groupBy("same").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(0))
+    first = rows.groupBy("same").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(0))
     rows = rows.join(first, ["same", "doc_id"], "left")
     copied = F.coalesce("first", F.col("doc_id").isNotNull().cast("int") * (1 << 4))
     return rows.select("row.*", (F.col("bits") + copied).alias("failed"))
