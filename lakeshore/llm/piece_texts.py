@@ -12,7 +12,7 @@ The work grows with the length of a word, however long it is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,6 @@ class PieceTexts(TextEncoder):
     """
 
     def __init__(self, path: str):
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
         self.model = model = SentencePieceProcessor(model_file=path)
@@ -52,11 +51,6 @@ class PieceTexts(TextEncoder):
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
         self.steps: dict[int, list[tuple[float, str, str]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in self.piece.items():
-            if self.merges(i)[-1][1] == piece:  # pieces that merging never makes can't occur
-                self.automaton.add_word(piece, (i, len(piece)))
-        self.automaton.make_automaton()
         # White space that no piece holds stands alone.
         self.lone = [c for c in b"\t\n\v\f\r" if not any(chr(c) in piece for piece in self.piece)]
         self.spaced = True
@@ -66,6 +60,18 @@ class PieceTexts(TextEncoder):
         self.letters_end = np.cumsum([len(p) for p in parts])
         self.led = np.array([self.text.get(i, "").startswith("▁") for i in every])
 
+    @cached_property
+    def automaton(self):
+        """Finds all pieces in a text, made when the first text is encoded."""
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for piece, i in self.piece.items():
+            if self.merges(i)[-1][1] == piece:  # pieces that merging never makes can't occur
+                automaton.add_word(piece, (i, len(piece)))
+        automaton.make_automaton()
+        return automaton
+
     def merges(self, piece: int) -> list[tuple[float, str, str]]:
         """How merging builds a piece: before each merge, its score with the first and the last symbol."""
         if piece not in self.steps:
