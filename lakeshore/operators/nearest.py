@@ -1,13 +1,13 @@
 """Exact nearest station by great-circle distance, without a cross join.
 
-Stations are placed in a latitude/longitude grid. Each point first looks at
-the block of cells within ``r`` cells of its own, through an equi-join on the
-cell. A best candidate is final when it is strictly closer than the nearest
-point outside the searched block could be; other points retry with a block
-twice as wide, until the block covers the globe. The bound is the smaller of
-the distances to the block's bounding parallels (along the meridian) and to
-its bounding meridians (``asin(cos(lat) * sin(dlon))``), so the search is
-exact while each point only meets the stations of nearby cells.
+Stations are placed in a latitude/longitude grid, each one in its own cell and
+in the eight around it, so that a point meets all stations of its block of
+nine cells through its own cell alone. Points are never copied. A best
+candidate is final when it is strictly closer than the nearest place outside
+the block could be; other points retry in a coarser grid, until one cell
+covers the globe. That bound is the smaller of the distances to the block's
+bounding parallels (along the meridian) and to its bounding meridians
+(``asin(cos(lat) * sin(dlon))``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..session import ensure_checkpoint_dir
 
-CELL_DEGREES = 1.0
+# Widths of a grid's cells in degrees. Each divides a full circle, so that no block is cut short at the date line.
+CELLS = (1.0, 3.0, 9.0, 30.0, 90.0, 360.0)
 
 
 def _cells(cell_degrees: float) -> tuple[int, int]:
@@ -71,12 +72,29 @@ def _neighbour_cells(lat: Column, lon: Column, r: int, cell: float, n_lat: int,
     return F.flatten(F.transform(rows, lambda a: F.transform(cols, lambda b: F.struct(a.alias("lat_cell"), b.alias("lon_cell")))))
 
 
+def bound_km(lat: Column, lon: Column, cell: float) -> Column:
+    """No station outside a point's block of ``cell`` degrees is closer than that."""
+    return _search_bound_km(lat, lon, 1, cell, *_cells(cell))
+
+
+def candidates(points: DataFrame, stations: DataFrame, cell: float) -> DataFrame:
+    """Each point (``point_lat``, ``point_lon``) with every station (``lat``, ``lon``) of its block of cells.
+
+    Adds ``distance_km`` and ``bound_km`` (see there).
+    """
+    n_lat, n_lon = _cells(cell)
+    lat, lon = F.col("point_lat"), F.col("point_lon")
+    placed = stations.withColumn("__cell", F.explode(_neighbour_cells(F.col("lat"), F.col("lon"), 1, cell, n_lat, n_lon)))
+    own = F.struct(_lat_cell(lat, cell, n_lat).alias("lat_cell"), _lon_cell(lon, cell, n_lon).alias("lon_cell"))
+    pairs = points.withColumn("__cell", own).join(placed, "__cell").drop("__cell")
+    return pairs.withColumns({"distance_km": haversine_km(lat, lon, F.col("lat"), F.col("lon")), "bound_km": bound_km(lat, lon, cell)})
+
+
 def nearest(
     points: DataFrame,
     stations: DataFrame,
     point_key: str = "location_id",
     station_cols: tuple[str, ...] = ("station_id", "line_id", "name", "state", "lat", "lon", "height_m"),
-    cell_degrees: float = CELL_DEGREES,
 ) -> DataFrame:
     """For each point with non-null lat and lon, the station at least distance; ties go to the lower station_id, then line_id.
 
@@ -84,44 +102,26 @@ def nearest(
     with ``station_id`` and ``line_id`` first. Returns ``point_key``, the
     station columns and ``distance_km``.
     """
-    n_lat, n_lon = _cells(cell_degrees)
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    placed = stations.select(
-        *station_cols,
-        _lat_cell(F.col("lat"), cell_degrees, n_lat).alias("lat_cell"),
-        _lon_cell(F.col("lon"), cell_degrees, n_lon).alias("lon_cell"),
-    )
+    ensure_checkpoint_dir(points.sparkSession)
+    stations = stations.select(*station_cols)
     pending = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        point_key, F.col("lat").alias("__plat"), F.col("lon").alias("__plon")
+        point_key, F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon")
     )
     found = []
-    r = 1
-    while True:
-        covers_all = 2 * r + 1 >= max(n_lat, n_lon)
-        probes = pending.select(
-            point_key,
-            "__plat",
-            "__plon",
-            _search_bound_km(F.col("__plat"), F.col("__plon"), r, cell_degrees, n_lat, n_lon).alias("__bound"),
-            F.explode(_neighbour_cells(F.col("__plat"), F.col("__plon"), r, cell_degrees, n_lat, n_lon)).alias("__cell"),
-        ).select(point_key, "__plat", "__plon", "__bound", "__cell.lat_cell", "__cell.lon_cell")
-        pairs = probes.join(placed, ["lat_cell", "lon_cell"])
-        dist = haversine_km(F.col("__plat"), F.col("__plon"), F.col("lat"), F.col("lon"))
-        best = pairs.groupBy(point_key).agg(
-            F.min(F.struct(dist.alias("distance_km"), *[F.col(c) for c in station_cols])).alias("__best"),
-            F.first("__bound").alias("__bound"),
+    for cell in CELLS:
+        near = candidates(pending, stations, cell)
+        best = near.groupBy(point_key).agg(
+            F.min(F.struct("distance_km", *station_cols)).alias("__best"), F.first("bound_km").alias("bound_km")
         )
-        settled = best.where(F.lit(covers_all) | (F.col("__best.distance_km") < F.col("__bound")))
+        settled = best.where(F.col("__best.distance_km") < F.col("bound_km"))
         settled = settled.select(point_key, *[F.col(f"__best.{c}").alias(c) for c in station_cols], F.col("__best.distance_km").alias("distance_km"))
         settled = settled.checkpoint(eager=True)
         found.append(settled)
-        if covers_all:
+        if cell == CELLS[-1]:
             break
         pending = pending.join(settled.select(point_key), point_key, "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        r = r * 2 + 1
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

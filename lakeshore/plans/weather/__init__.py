@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ...operators import quality as dq
 from ...operators import weather as wx
+from ...operators.gap_fill import filled_series
 from ...operators.nearest import nearest
 from ...session import utc
 from ...sources import weather as src
@@ -245,6 +246,12 @@ def station_gap_report(spark: SparkSession, tables: str, threshold_hours: int =
     return wx.missing_hours(weather_hourly(spark, tables), threshold_hours)
 
 
+def weather_hourly_gap_filled(spark: SparkSession, tables: str) -> DataFrame:
+    """Every hour of each station's reading span, missing temperatures taken from the nearest station that has one."""
+    catalogue = station_catalog(spark, tables).groupBy("station_id").agg(F.min(F.struct("line_id", "lat", "lon")).alias("first"))
+    return filled_series(weather_hourly(spark, tables), catalogue.select("station_id", "first.lat", "first.lon"))
+
+
 def archive_fetch_list(spark: SparkSession, tables: str) -> DataFrame:
     """The archives that the locations' nearest stations need, by file name, and whether each has landed."""
     needed = nearest_station(spark, tables).groupBy("station_id").agg(F.count(F.lit(1)).alias("locations"))
