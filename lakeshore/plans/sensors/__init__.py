@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...model import forest
-from ...model.payloads import validate_payloads
+from ...model.payloads import accepted, validate_payloads
 from ...operators import cycles as cy
 from ...operators import quality as dq
+from ...operators.drift import feature_drift
 from ...schemas import FEATURE_KEYS, MODEL_FEATURES, SENSOR_COLUMNS, SERIES_KEYS
 from ...session import shared_root, utc
 from ...sources.cycles import parse_cycle_lines, read_cycle_lines
@@ -115,9 +116,12 @@ def scoreable_feature_sample(spark: SparkSession, tables: str) -> DataFrame:
     return cy.payload_json(first)
 
 
-def split_rows(spark: SparkSession, tables: str, share: float = TRAIN_SHARE) -> DataFrame:
-    """Complete feature rows labelled 'train' or 'test' by series; logs the row counts, and an empty set fails the run."""
-    labelled = forest.grouped_split(cy.complete_rows(engine_features(spark, tables)), share)
+def split_features(features: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
+    """Complete feature rows labelled 'train' or 'test' by series; logs the row counts, and an empty set fails the run.
+
+    The features are computed once and stored, for everything that trains on them or scores them.
+    """
+    labelled = forest.grouped_split(dq.materialize(cy.complete_rows(features)), share)
     counts = {r["split"]: r["count"] for r in labelled.groupBy("split").count().collect()}
     log.info("training rows: %d, held-out rows: %d", counts.get("train", 0), counts.get("test", 0))
     if len(counts) < 2:
@@ -125,6 +129,10 @@ def split_rows(spark: SparkSession, tables: str, share: float = TRAIN_SHARE) ->
     return labelled
 
 
+def split_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return split_features(engine_features(spark, tables))
+
+
 def rul_train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     return split_rows(spark, tables).select(*FEATURE_KEYS, "split")
 
@@ -135,14 +143,18 @@ def model_dir(spark: SparkSession, tables: str, params: forest.ForestParams = fo
     return f"{shared_root(spark)}/lakeshore_models/rul_forest/{tag}"
 
 
-def fit_and_save(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> str:
-    """Check staging, train on the training series, save the model, and return its folder. A fatal finding stops it."""
-    dq.enforce(dq.summarize(sensor_checks(dq.materialize(cycle_staging(spark, tables)))).collect())
-    train_rows = split_rows(spark, tables).where(F.col("split") == "train")
-    model = forest.train(train_rows, params)
+def fit_and_save(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> tuple[str, DataFrame]:
+    """Check staging, train on the training series and save the model. A fatal finding stops it.
+
+    Returns the model's folder and the split feature rows.
+    """
+    staged = dq.materialize(cycle_staging(spark, tables))
+    dq.run_gate(sensor_checks(staged))
+    split = split_features(cy.engine_features(staged))
+    model = forest.train(split.where(F.col("split") == "train"), params)
     path = model_dir(spark, tables, params)
     forest.save(model, path)
-    return path
+    return path, split
 
 
 def saved_model(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> PipelineModel:
@@ -154,15 +166,14 @@ def saved_model(spark: SparkSession, tables: str, params: forest.ForestParams =
     return forest.load(path)
 
 
-def holdout_predictions(spark: SparkSession, tables: str, model: PipelineModel) -> DataFrame:
-    test = split_rows(spark, tables).where(F.col("split") == "test")
-    return forest.score(model, test, keep=[*FEATURE_KEYS, "rul"])
+def holdout_predictions(split: DataFrame, model: PipelineModel) -> DataFrame:
+    return forest.score(model, split.where(F.col("split") == "test"), keep=[*FEATURE_KEYS, "rul"])
 
 
 def rul_forest_training(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the forest, reload it, and predict every held-out row."""
-    model = forest.load(fit_and_save(spark, tables))
-    return holdout_predictions(spark, tables, model)
+    path, split = fit_and_save(spark, tables)
+    return holdout_predictions(split, forest.load(path))
 
 
 def rul_holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -170,7 +181,7 @@ def rul_holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
     counts = split.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows")
     )
-    errors = forest.error_metrics(holdout_predictions(spark, tables, saved_model(spark, tables)))
+    errors = forest.error_metrics(holdout_predictions(split, saved_model(spark, tables)))
     return counts.crossJoin(errors)
 
 
@@ -200,6 +211,17 @@ def scoring_payload_validation(spark: SparkSession, tables: str) -> DataFrame:
     return validate_payloads(requests).select("request_id", "received_at", "accepted", *MODEL_FEATURES)
 
 
+def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per model input, how far accepted scoring requests have moved from the training rows."""
+    training = split_rows(spark, tables).where(F.col("split") == "train")
+    return feature_drift(training, accepted(scoring_payload_validation(spark, tables)), MODEL_FEATURES)
+
+
+def rul_cross_validation(spark: SparkSession, tables: str, folds: int = 5, params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
+    """Error of the remaining-life model on every fold of series, each held out once."""
+    return forest.cross_validate(dq.materialize(cy.complete_rows(engine_features(spark, tables))), folds, params)
+
+
 def cycle_stream_features(spark: SparkSession, tables: str) -> DataFrame:
     """Features without the label after streaming every delivery of ``cycle_lines``."""
     from ...session import run_dir

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def test_forest_beats_mean_and_stays_in_range(spark, tables, predictions):
 
 def test_reloaded_model_predicts_the_same(spark, tables, predictions):
     model = forest.load(sensors.model_dir(spark, tables))
-    again = sensors.holdout_predictions(spark, tables, model).toPandas()
+    again = sensors.holdout_predictions(sensors.split_rows(spark, tables), model).toPandas()
     merged = predictions.merge(again, on=["source_file", "unit", "cycle"], suffixes=("", "_again"))
     assert len(merged) == len(predictions)
     assert (merged["predicted_rul"] - merged["predicted_rul_again"]).abs().max() < 1e-9
@@ -107,3 +109,35 @@ def test_fleet_risk_report_ranks_latest_cycles(spark, tables):
     ordered = report.sort_values(["predicted_rul", "source_file", "unit"])
     assert list(ordered["risk_rank"]) == list(range(1, len(report) + 1))
     assert set(map(tuple, report[["source_file", "unit", "cycle"]].values)) == set(map(tuple, latest.values))
+
+
+def test_every_series_is_held_out_once(spark, tables):
+    folds = sensors.rul_cross_validation(spark, tables, folds=4, params=forest.ForestParams(num_trees=5, max_depth=4)).toPandas()
+    complete = sensors.split_rows(spark, tables).toPandas()
+    series = sorted(set(zip(complete.source_file, complete.unit)))
+    fold_of = pd.Series({s: i % 4 for i, s in enumerate(series)})
+    own = [fold_of[s] for s in zip(complete.source_file, complete.unit)]
+    assert folds.set_index("fold").series.to_dict() == fold_of.value_counts().to_dict()
+    assert folds.set_index("fold").test_rows.to_dict() == pd.Series(own).value_counts().to_dict()
+    assert set(folds.train_rows + folds.test_rows) == {len(complete)} and (folds.rmse >= folds.mae).all()
+    mean_error = sum(abs(complete.rul[[o == f for o in own]] - complete.rul[[o != f for o in own]].mean()).sum() for f in folds.fold)
+    assert (folds.mae * folds.test_rows).sum() < mean_error
+
+
+def test_one_series_cannot_be_held_out(spark, tables):
+    one = sensors.split_rows(spark, tables).where("source_file is null")
+    with pytest.raises(RuntimeError):
+        forest.cross_validate(one)
+
+
+def test_requests_drift_from_the_training_rows(spark, tables):
+    found = {r.feature: r for r in sensors.request_feature_drift(spark, tables).collect()}
+    train = sensors.split_rows(spark, tables).where("split = 'train'").toPandas()
+    asked = sensors.scoring_payload_validation(spark, tables).where("accepted").toPandas()
+    assert set(found) == set(MODEL_FEATURES)
+    for name, r in found.items():
+        a, b = (np.sort(np.round(rows[name], 4)) for rows in (train, asked))
+        every = np.union1d(a, b)
+        gap = np.abs(np.searchsorted(a, every, "right") / len(a) - np.searchsorted(b, every, "right") / len(b)).max()
+        assert r.ks_distance == pytest.approx(gap, abs=0.001) and (r.training_rows, r.request_rows) == (len(a), len(b))
+        assert r.training_mean == pytest.approx(train[name].mean()) and r.request_mean == pytest.approx(asked[name].mean())

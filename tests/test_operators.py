@@ -8,6 +8,7 @@ import math
 import random
 import zipfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
@@ -20,6 +21,7 @@ from lakeshore.operators import quality as dq
 from lakeshore.operators import sessions as ss
 from lakeshore.operators import weather as wx
 from lakeshore.operators.dedup import latest_per_key, rows_of_latest
+from lakeshore.operators.drift import feature_drift
 from lakeshore.operators.nearest import nearest
 from lakeshore.schemas import CYCLE_SCHEMA
 from lakeshore.sources.weather import archive_readings, choose_member, parse_station_catalogue
@@ -233,3 +235,19 @@ def test_gate_fails_only_on_fatal(spark):
 def test_range_bounds_pass(spark):
     df = spark.createDataFrame([(-50.0,), (60.0,), (None,), (60.1,), (-50.5,)], "t double")
     assert sorted(r.t for r in dq.outside_range(df, "t", -50, 60).collect()) == [-50.5, 60.1]
+
+
+def test_drift_is_the_greatest_gap_between_distributions(spark):
+    rng = np.random.default_rng(3)
+    a = {"x": rng.normal(0, 1, 900), "y": rng.integers(0, 4, 900) / 3, "z": np.full(900, 5.0), "w": [1, 2, 3, 4] * 225}
+    b = {"x": rng.normal(0.4, 2, 700), "y": rng.integers(1, 5, 700) / 3, "z": np.full(700, 1e12), "w": [3, 4, 5, 6] * 175}
+    frames = [spark.createDataFrame(pd.DataFrame(one).astype(float)) for one in (a, b)]
+    for r in feature_drift(*frames, list(a)).collect():
+        one, other = (np.sort(np.round(s[r.feature], 4)) for s in (a, b))
+        every = np.union1d(one, other)
+        gap = np.abs(np.searchsorted(one, every, "right") / len(one) - np.searchsorted(other, every, "right") / len(other)).max()
+        assert (r.training_rows, r.request_rows) == (900, 700) and r.ks_distance == pytest.approx(gap, abs=1e-9)
+        assert r.training_mean == pytest.approx(np.mean(a[r.feature])) and r.request_mean == pytest.approx(np.mean(b[r.feature]))
+    assert {r.ks_distance for r in feature_drift(frames[0], frames[0], list(a)).collect()} == {0.0}
+    empty = feature_drift(frames[0], frames[1].limit(0), list(a)).collect()
+    assert {(r.request_rows, r.request_mean, r.ks_distance) for r in empty} == {(0, None, None)}
