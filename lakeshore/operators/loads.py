@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from .dedup import rows_of_latest
 
 
+FILES_SENT = 100_000
+
+
 def _as_column(load_start: dt.datetime | str | Column | None) -> Column:
     if load_start is None:
         return F.current_timestamp()
@@ -30,13 +33,17 @@ def stamp_deliveries(rows: DataFrame, load_start=None, file_col: str = "source_f
     """Add ``loaded_at``: equal within a delivery and strictly increasing with its name.
 
     The n-th delivery in name order is stamped ``load_start + n * step``. The
-    numbering runs over the distinct delivery names only, one row per file,
-    so it stays small however many rows the files hold. ``files`` names them
-    where ``rows`` holds only some; the join back lets
-    adaptive execution broadcast that list when it is small.
+    numbering runs over the distinct delivery names only, one row per file.
+    Up to ``FILES_SENT`` names go to every task, so that the rows stay where
+    they are; a longer list is joined by a shuffle. ``files`` names the
+    deliveries where ``rows`` holds only some.
     """
-    files = (rows if files is None else files).select(file_col).distinct()
-    numbered = files.withColumn("__ordinal", F.row_number().over(Window.orderBy(file_col)))
+    files = (rows if files is None else files).select(file_col).where(F.col(file_col).isNotNull()).distinct()
+    names = sorted(r[0] for r in files.limit(FILES_SENT + 1).collect())
+    if len(names) <= FILES_SENT:
+        numbered = F.broadcast(rows.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names, 1)], f"{file_col} string, __ordinal long"))
+    else:
+        numbered = files.withColumn("__ordinal", F.row_number().over(Window.orderBy(file_col)))
     start = _as_column(load_start)
     stamped = numbered.select(
         file_col,

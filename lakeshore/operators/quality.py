@@ -101,11 +101,19 @@ def enforce(summary_rows) -> None:
         raise QualityGateError(f"{len(failed)} fatal check(s) failed: {names}")
 
 
-def run_gate(checks: Sequence[Check], fail: bool = True) -> DataFrame:
-    """Count every check, then fail on fatal violations. Returns the summary as a small local frame."""
+def run_gate(checks: Sequence[Check], target: str | None = None, fail: bool = True) -> DataFrame:
+    """Run every check, store the summary at ``target``, then fail on fatal violations.
+
+    Returns the summary. A stored one replaces that of the run before, and
+    stays when the run fails.
+    """
     summary = summarize(checks)
-    rows = summary.collect()
-    result = summary.sparkSession.createDataFrame(rows, summary.schema)
+    spark = summary.sparkSession
+    if target is None:
+        summary = spark.createDataFrame(summary.collect(), summary.schema)
+    else:
+        summary.coalesce(1).write.mode("overwrite").parquet(target)
+        summary = spark.read.schema(summary.schema).parquet(target)
     if fail:
-        enforce(rows)
-    return result
+        enforce(summary.collect())
+    return summary

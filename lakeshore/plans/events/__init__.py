@@ -21,7 +21,7 @@ from ...operators import quality as dq
 from ...operators import sessions as ss
 from ...operators.loads import replay_keyed_loads, stamp_deliveries
 from ...schemas import EVENT_COLUMNS
-from ...session import utc
+from ...session import job_dir, utc
 from ...sources.events import read_event_log, typed_events
 
 REPLAY_CLOCK = "2024-06-01 00:00:00"
@@ -100,7 +100,7 @@ def session_duration_quantiles_approx(spark: SparkSession, tables: str) -> DataF
 
 def dq_duplicate_events(spark: SparkSession, tables: str) -> DataFrame:
     """Event ids held by more than one raw row (retries repeat ids within a delivery)."""
-    return dq.duplicate_keys(event_files_load(spark, tables), ["event_id"])
+    return dq.duplicate_keys(replay_keyed_loads(timed_rows(spark, tables), ["event_id"], "source_file"), ["event_id"])
 
 
 def dq_missing_event_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,13 +127,9 @@ def event_checks(staged: DataFrame, sessions: DataFrame) -> list[dq.Check]:
 
 
 def events_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Summary of the event checks over staging and sessions.
-
-    The summary is the result; ``quality.enforce`` on its rows fails a run
-    with fatal violations, which is what the export step does.
-    """
+    """Summary of the event checks over staging and sessions; a fatal finding fails the run, after the summary is stored."""
     staged = dq.materialize(event_staging(spark, tables, "user_id"))
-    return dq.summarize(event_checks(staged, ss.user_sessions(staged)))
+    return dq.run_gate(event_checks(staged, ss.user_sessions(staged)), f"{job_dir(spark, 'events_quality_gate', tables)}/summary")
 
 
 def _event_log_stream(spark: SparkSession, tables: str):
@@ -218,7 +214,7 @@ def export_event_marts(spark: SparkSession, tables: str, target: str) -> DataFra
 
     staged = dq.materialize(event_staging(spark, tables, MART_COLUMNS))
     sessions = dq.materialize(ss.user_sessions(staged))
-    dq.enforce(dq.summarize(event_checks(staged, sessions)).collect())
+    dq.run_gate(event_checks(staged, sessions))
     written = []
     for mart, df, keys in [
         ("daily_metrics", ev.daily_metrics(staged), ["date_utc"]),
@@ -229,23 +225,20 @@ def export_event_marts(spark: SparkSession, tables: str, target: str) -> DataFra
 
 
 def event_marts_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Export both event marts to a fresh folder once the checks pass; no rows when they fail."""
-    from ...session import run_dir
-
+    """Export both event marts once the checks pass, over the last export of the same tables; no rows when they fail."""
     try:
-        return export_event_marts(spark, tables, run_dir(spark, "event_marts_export"))
+        return export_event_marts(spark, tables, job_dir(spark, "event_marts_export", tables))
     except dq.QualityGateError:
         return spark.createDataFrame([], MART_EXPORT_SCHEMA)
 
 
 def staged_events_jsonl_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write staged events with an event time as JSON lines, one ``events_YYYYMMDD`` folder per event date."""
-    from ...session import run_dir
     from ...sinks.exports import write_jsonl_by_day
 
-    root = run_dir(spark, "staged_events_jsonl_export")
+    root = job_dir(spark, "staged_events_jsonl_export", tables)
     staged = event_staging(spark, tables).where(F.col("event_time_utc").isNotNull())
-    staged.withColumn("event_date", F.to_date("event_time_utc")).write.partitionBy("event_date").parquet(f"{root}/staged")
+    staged.withColumn("event_date", F.to_date("event_time_utc")).write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/staged")
     stored = spark.read.parquet(f"{root}/staged")
     written = write_jsonl_by_day(stored, f"{root}/jsonl", "event_date")
     return spark.createDataFrame(written, "date_utc date, rows bigint")

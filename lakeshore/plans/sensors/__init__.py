@@ -19,14 +19,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ...files import fingerprint
 from ...model import forest
-from ...model.payloads import accepted, validate_payloads
+from ...model.payloads import accepted, rejected, validate_payloads
 from ...operators import cycles as cy
 from ...operators import quality as dq
 from ...operators.drift import feature_drift
 from ...schemas import FEATURE_KEYS, MODEL_FEATURES, SENSOR_COLUMNS, SERIES_KEYS
-from ...session import shared_root, utc
+from ...session import job_dir, shared_root, utc
 from ...sources.cycles import parse_cycle_lines, read_cycle_lines
+from ...tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +77,9 @@ def sensor_checks(staged: DataFrame) -> list[dq.Check]:
 
 
 def sensors_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Summary of the sensor checks over staging; ``quality.enforce`` on it blocks training."""
-    return dq.summarize(sensor_checks(dq.materialize(cycle_staging(spark, tables))))
+    """Summary of the sensor checks over staging; a fatal finding fails the run, after the summary is stored."""
+    checks = sensor_checks(dq.materialize(cycle_staging(spark, tables)))
+    return dq.run_gate(checks, f"{job_dir(spark, 'sensors_quality_gate', tables)}/summary")
 
 
 def fleet_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,32 +141,26 @@ def rul_train_test_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> str:
-    """Where the model trained on ``tables`` with ``params`` is kept."""
-    tag = hashlib.sha1(f"{tables.rstrip("/")}|{params}".encode()).hexdigest()[:16]
+    """Where models trained with ``params`` on the present cycle lines of ``tables`` are kept."""
+    tag = hashlib.sha256(f"{fingerprint(spark, f'{tables}/cycle_lines.parquet')}|{params}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/lakeshore_models/rul_forest/{tag}"
 
 
 def fit_and_save(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> tuple[str, DataFrame]:
     """Check staging, train on the training series and save the model. A fatal finding stops it.
 
-    Returns the model's folder and the split feature rows.
+    Returns the model's path and the split feature rows.
     """
     staged = dq.materialize(cycle_staging(spark, tables))
     dq.run_gate(sensor_checks(staged))
     split = split_features(cy.engine_features(staged))
     model = forest.train(split.where(F.col("split") == "train"), params)
-    path = model_dir(spark, tables, params)
-    forest.save(model, path)
-    return path, split
+    return forest.save(model, model_dir(spark, tables, params)), split
 
 
 def saved_model(spark: SparkSession, tables: str, params: forest.ForestParams = forest.ForestParams()) -> PipelineModel:
     """The saved model for ``tables``, trained and saved first when absent."""
-    path = model_dir(spark, tables, params)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        fit_and_save(spark, tables, params)
-    return forest.load(path)
+    return forest.load(forest.newest(model_dir(spark, tables, params)) or fit_and_save(spark, tables, params)[0])
 
 
 def holdout_predictions(split: DataFrame, model: PipelineModel) -> DataFrame:
@@ -206,9 +203,13 @@ def fleet_risk_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scoring_payload_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request with its verdict and inputs. Rejected ones are also stored with their payload."""
     utc(spark)
     requests = spark.read.parquet(f"{tables}/scoring_requests.parquet").select("request_id", "received_at", "payload")
-    return validate_payloads(requests).select("request_id", "received_at", "accepted", *MODEL_FEATURES)
+    validated = dq.materialize(validate_payloads(requests))
+    rejects = rejected(validated).select("request_id", "received_at", "payload")
+    Warehouse(spark, job_dir(spark, "scoring_payload_validation", tables)).overwrite("rejects", "scoring_requests", rejects)
+    return validated.select("request_id", "received_at", "accepted", *MODEL_FEATURES)
 
 
 def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ...operators import quality as dq
 from ...operators import weather as wx
 from ...operators.gap_fill import filled_series
 from ...operators.nearest import nearest
-from ...session import utc
+from ...session import job_dir, utc
 from ...sources import weather as src
 
 
@@ -151,11 +151,11 @@ def weather_checks(hourly: DataFrame) -> list[dq.Check]:
 def weather_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Summary of the weather checks over the published hourly readings.
 
-    The summary is the result; ``quality.enforce`` on its rows fails a run
-    with fatal violations, which is what the export step does.
+    A report on stations as they are: it stores and returns its findings, and
+    the jobs that publish or export readings fail on them.
     """
     hourly = dq.materialize(weather_hourly(spark, tables))
-    return dq.summarize(weather_checks(hourly))
+    return dq.run_gate(weather_checks(hourly), f"{job_dir(spark, 'weather_quality_gate', tables)}/summary", fail=False)
 
 
 def weather_archive_stream_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -214,18 +214,17 @@ def export_weather_mart(spark: SparkSession, tables: str, target: str) -> DataFr
     from ...sinks.exports import EXPORT_SCHEMA, export_table
 
     hourly = dq.materialize(weather_hourly(spark, tables))
-    dq.enforce(dq.summarize(weather_checks(hourly)).collect())
+    dq.run_gate(weather_checks(hourly))
     written = export_table(wx.daily_weather(hourly), target, ["station_id", "date_utc"])
     return spark.createDataFrame(written, EXPORT_SCHEMA)
 
 
 def weather_mart_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the daily weather mart to a fresh folder once the checks pass; no rows when they fail."""
-    from ...session import run_dir
+    """Export the daily weather mart once the checks pass, over the last export of the same tables; no rows when they fail."""
     from ...sinks.exports import EXPORT_SCHEMA
 
     try:
-        return export_weather_mart(spark, tables, run_dir(spark, "weather_mart_export"))
+        return export_weather_mart(spark, tables, job_dir(spark, "weather_mart_export", tables))
     except dq.QualityGateError:
         return spark.createDataFrame([], EXPORT_SCHEMA)
 

@@ -8,6 +8,7 @@ session, so that executors on any machine can reach them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/lakeshore_runs/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over the same ``source`` shares, for results that the next run replaces."""
+    return f"{shared_root(spark)}/lakeshore_jobs/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -16,15 +16,16 @@ from pyspark.sql import types as T
 # UTC ISO text with six fraction digits, 'Z' for the zero offset.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Keep spaces, quotes, line breaks and empty text, and tell empty text from null.
+# Keep spaces, quotes and line breaks. Null is an empty field, and empty text a pair of quotes.
 CSV_OPTIONS = {
     "header": True,
     "timestampFormat": ISO_MICROS,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "escape": '"',
-    "nullValue": "\\N",
 }
+# Stands for quoted empty text while a copy is read, which Spark would take for null.
+EMPTY_TEXT = "\x00"
 
 EXPORT_SCHEMA = T.StructType([T.StructField("format", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -34,7 +35,7 @@ def write_parquet(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def write_csv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Comma-separated text with one header line; nulls are ``\\N``, times UTC ISO text."""
+    """Comma-separated text with one header line; nulls are empty fields, times UTC ISO text."""
     (
         df.orderBy(*keys)
         .write.mode("overwrite")
@@ -45,7 +46,9 @@ def write_csv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read such a copy back, with every value as it was."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_TEXT, multiLine=True).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def export_table(df: DataFrame, target: str, keys: Sequence[str]) -> list[tuple[str, int]]:

@@ -7,9 +7,12 @@ inference pass runs over the data, and a malformed line fails the read.
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..files import files_below
 from ..functions.times import iso_timestamp
 from ..schemas import EVENT_FIELDS, EVENT_JSON_SCHEMA
 
@@ -20,6 +23,8 @@ def read_event_files(spark: SparkSession, path: str, pattern: str = "events_*.js
     Blank lines are skipped; a malformed line fails the job; no matching file
     is an error.
     """
+    if not any(fnmatch(name, pattern) for name in files_below(spark, path)):
+        raise FileNotFoundError(f"no file {pattern} in {path}")
     df = (
         spark.read.schema(EVENT_JSON_SCHEMA)
         .option("mode", "FAILFAST")

@@ -36,9 +36,9 @@ STREAM_FEATURE_COLUMNS = [c for c in FEATURE_COLUMNS if c != "rul"]
 class CycleTables:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
-        self.wh.create_if_absent(*RAW_CYCLES, CYCLE_SCHEMA, "source_file")
+        self.wh.create_if_absent(*RAW_CYCLES, CYCLE_SCHEMA)
         sample = cy.engine_features(warehouse.spark.createDataFrame([], CYCLE_SCHEMA)).drop("rul")
-        self.wh.create_if_absent(*STREAM_FEATURES, sample.schema, "source_file")
+        self.wh.create_if_absent(*STREAM_FEATURES, sample.schema)
 
     def apply_lines(self, lines: DataFrame) -> None:
         ensure_checkpoint_dir(self.wh.spark)

@@ -29,7 +29,7 @@ class ReadingTables:
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
-        self.wh.create_if_absent(*RAW_READINGS, READING_SCHEMA, "station_id")
+        self.wh.create_if_absent(*RAW_READINGS, READING_SCHEMA)
 
     def apply_archives(self, archives: DataFrame) -> DataFrame:
         """Parse archives and replace stored readings by station-hour; returns the touched (station, date) pairs.
@@ -48,7 +48,7 @@ class ReadingTables:
         self.wh.replace_by_key(*RAW_READINGS, keyed, wx.READING_KEYS, "station_id")
         unkeyed = batch.where(F.col("station_id").isNull() | F.col("datetime_utc").isNull())
         if not unkeyed.isEmpty():
-            unkeyed.write.mode("append").partitionBy("station_id").parquet(self.wh.path(*RAW_READINGS))
+            self.wh.append(*RAW_READINGS, unkeyed, "station_id")
         return touched
 
     def readings(self) -> DataFrame:

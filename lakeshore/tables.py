@@ -1,27 +1,32 @@
-"""Layered Parquet tables with keyed replace.
+"""Layered Parquet tables that change from one whole version to the next.
 
 A warehouse root holds one folder per layer (``raw``, ``stg``, ``mart``,
-``features``) and one folder per table inside it. Loads replace stored rows
-by key the way a ``DELETE ... USING`` followed by ``INSERT`` would, but a
-load only rewrites the partitions it touches: the partitions that receive
-the batch and those that held the rows it replaces. The rewritten rows are
-checkpointed first, so the job never overwrites files it is still reading,
-and a lost executor recomputes from the checkpoint instead of from files
-that are gone.
+``features``) and one folder per table inside it. Every change writes its rows
+into a folder of their own, beside those that readers use. A small list of
+folders then makes them part of the table's next version, in one step: a job
+that stops earlier leaves the table as it was, and a frame that reads an older
+version goes on reading it. Loads replace stored rows by key the way a
+``DELETE ... USING`` followed by ``INSERT`` would, but write only the
+partitions that they touch; the next version takes the others over.
+
+One job at a time may change a table. Folders of older versions stay until
+someone who knows that no reader needs them deletes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .session import ensure_checkpoint_dir
+from .files import exists, names_in
 
 # Characters that Spark escapes in partition folder names (as %XX).
 _PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+LOAD = "load_id"
 
 
 def _escape_partition_value(value: str) -> str:
@@ -49,61 +54,71 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.read(layer, table).schema
-            return True
-        except Exception:
-            return False
+    def version(self, layer: str, table: str) -> int | None:
+        """The number of the table's newest complete version; none if there is no table."""
+        versions = f"{self.path(layer, table)}/versions"
+        for name in sorted(names_in(self.spark, versions), reverse=True):
+            if exists(self.spark, f"{versions}/{name}/_SUCCESS"):
+                return int(name)
+        return None
 
-    def create_if_absent(self, layer: str, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
+    def exists(self, layer: str, table: str) -> bool:
+        return self.version(layer, table) is not None
+
+    def _folders(self, layer: str, table: str) -> list[str]:
+        """The folders that the newest version consists of, one for each load and partition."""
+        version = self.version(layer, table)
+        if version is None:
+            return []
+        listed = self.spark.read.schema("folder string").parquet(f"{self.path(layer, table)}/versions/{version:09d}")
+        return sorted(r[0] for r in listed.collect())
+
+    def _publish(self, layer: str, table: str, folders: Sequence[str]) -> None:
+        """Make ``folders`` the next version. Spark marks its list as complete last, with one file."""
+        versions = f"{self.path(layer, table)}/versions"
+        number = max((int(name) for name in names_in(self.spark, versions)), default=-1) + 1
+        self.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{versions}/{number:09d}")
+
+    def _write(self, layer: str, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        """Store ``rows`` beside the table's versions; returns their folders."""
+        load = f"{LOAD}={uuid.uuid4().hex}"
+        target = f"{self.path(layer, table)}/data/{load}"
+        if partition_by is None:
+            rows.write.parquet(target)
+            return [load]
+        rows.write.partitionBy(partition_by).parquet(target)
+        return [f"{load}/{name}" for name in names_in(self.spark, target) if name.startswith(f"{partition_by}=")]
+
+    def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> None:
         """Create an empty table with a declared schema unless it exists."""
         self.define(layer, table, schema)
-        if self.exists(layer, table):
-            return
-        writer = self.spark.createDataFrame([], schema).write.mode("ignore")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(layer, table))
+        if not self.exists(layer, table):
+            self._publish(layer, table, [])
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table's newest version, as it is now."""
         schema = schema or self.schemas.get((layer, table))
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(layer, table))
-        if schema is not None:
-            df = df.select(*schema.fieldNames())
-        return df
+        data = f"{self.path(layer, table)}/data"
+        folders = [f"{data}/{f}" for f in self._folders(layer, table)]
+        if schema is None:
+            return self.spark.read.option("basePath", data).parquet(*folders).drop(LOAD)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", data).parquet(*folders).select(*schema.fieldNames())
 
     def overwrite(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Rebuild a derived table in full. ``df`` must not read the table it replaces."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(layer, table))
+        """Rebuild a table in full."""
+        self._publish(layer, table, self._write(layer, table, df, partition_by))
 
-    def replace_partitions(self, layer: str, table: str, rows: DataFrame, partition_by: str, touched: Sequence) -> None:
-        """Replace the ``touched`` partitions by ``rows``; touched partitions without rows become empty.
+    def append(self, layer: str, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._publish(layer, table, self._folders(layer, table) + self._write(layer, table, rows, partition_by))
 
-        ``rows`` may read the table: it is checkpointed before anything is
-        overwritten.
-        """
-        ensure_checkpoint_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.path(layer, table))
-        )
-        present = {r[0] for r in rows.select(partition_by).distinct().collect()}
-        emptied = [v for v in touched if v not in present]
-        data_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_by])
-        for value in emptied:
-            name = "__HIVE_DEFAULT_PARTITION__" if value is None else _escape_partition_value(str(value))
-            target = f"{self.path(layer, table)}/{partition_by}={name}"
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
+    def replace_partitions(self, layer: str, table: str, rows: DataFrame, partition_by: str, touched: Sequence) -> None:
+        """Replace the ``touched`` partitions by ``rows``, which may read the table; those without rows become empty."""
+        names = {"__HIVE_DEFAULT_PARTITION__" if v is None else _escape_partition_value(str(v)) for v in touched}
+        fresh = self._write(layer, table, rows, partition_by)
+        gone = {f"{partition_by}={name}" for name in names} | {f.split("/")[-1] for f in fresh}
+        self._publish(layer, table, [f for f in self._folders(layer, table) if f.split("/")[-1] not in gone] + fresh)
 
     def replace_by_key(self, layer: str, table: str, batch: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Remove stored rows whose ``keys`` appear in ``batch``, then append every batch row.
@@ -121,7 +136,7 @@ class Warehouse:
         self.replace_partitions(layer, table, kept.unionByName(batch), partition_by, touched)
 
     def publish_view(self, layer: str, table: str, name: str | None = None) -> str:
-        """Register the stored table as a temporary view, read afresh by every query that names it."""
+        """Register the table's newest version as a temporary view; publish again after a change."""
         view = name or f"{layer}_{table}"
         self.read(layer, table).createOrReplaceTempView(view)
         return view

@@ -70,7 +70,7 @@ def test_forest_beats_mean_and_stays_in_range(spark, tables, predictions):
 
 
 def test_reloaded_model_predicts_the_same(spark, tables, predictions):
-    model = forest.load(sensors.model_dir(spark, tables))
+    model = forest.load(forest.newest(sensors.model_dir(spark, tables)))
     again = sensors.holdout_predictions(sensors.split_rows(spark, tables), model).toPandas()
     merged = predictions.merge(again, on=["source_file", "unit", "cycle"], suffixes=("", "_again"))
     assert len(merged) == len(predictions)
