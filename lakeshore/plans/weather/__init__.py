@@ -251,6 +251,13 @@ def weather_hourly_gap_filled(spark: SparkSession, tables: str) -> DataFrame:
     return filled_series(weather_hourly(spark, tables), catalogue.select("station_id", "first.lat", "first.lon"))
 
 
+def weather_clean_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily weather of plausible hours only, as exported once the checks pass."""
+    from .clean_publish import publish_clean
+
+    return publish_clean(weather_archive_load(spark, tables), job_dir(spark, "weather_clean_publish", tables))
+
+
 def archive_fetch_list(spark: SparkSession, tables: str) -> DataFrame:
     """The archives that the locations' nearest stations need, by file name, and whether each has landed."""
     needed = nearest_station(spark, tables).groupBy("station_id").agg(F.count(F.lit(1)).alias("locations"))

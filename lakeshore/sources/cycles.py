@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..files import files_below
 from ..functions.text import strip_whitespace, tokens
 from ..schemas import CYCLE_INPUT_COLUMNS, CYCLE_VALUE_COLUMNS
 
@@ -15,16 +16,17 @@ def read_cycle_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "source_file", "landed_at", "line")
 
 
-def read_cycle_text(spark: SparkSession, path: str, landed_at=None) -> DataFrame:
-    """Headerless text files as cycle lines: file base name, landing time, line text.
+def read_landed_cycles(spark: SparkSession, landing: str) -> DataFrame:
+    """Lines of headerless text files, one folder ``landed_at=yyyy-MM-ddTHHmmss.SSSSSS`` for each delivery time (UTC).
 
-    ``landed_at`` defaults to the file's modification time.
+    ``source_file`` is a file's own name, so a file delivered again keeps it.
+    A folder without files is an error.
     """
-    df = spark.read.text(path)
-    stamp = F.col("_metadata.file_modification_time") if landed_at is None else F.lit(landed_at).cast("timestamp")
-    return df.select(
-        F.col("_metadata.file_name").alias("source_file"), stamp.alias("landed_at"), F.col("value").alias("line")
-    )
+    if next(files_below(spark, landing), None) is None:
+        raise FileNotFoundError(f"no delivered file in {landing}")
+    lines = spark.read.schema("line string, landed_at string").text(landing)
+    landed_at = F.to_timestamp("landed_at", "yyyy-MM-dd'T'HHmmss.SSSSSS")
+    return lines.select(F.col("_metadata.file_name").alias("source_file"), landed_at.alias("landed_at"), "line")
 
 
 def parse_cycle_lines(lines: DataFrame) -> DataFrame:

@@ -17,8 +17,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from lakeshore.operators import quality as dq
 from lakeshore.plans import weather
 from lakeshore.plans.reference import reference_sql
+from lakeshore.plans.weather.clean_publish import publish_clean
+from lakeshore.sinks.exports import read_csv
+from lakeshore.tables import Warehouse
 
 from .oracle import assert_same_rows, check_against_sql
 
@@ -242,3 +246,23 @@ def test_incomplete_days_are_the_latest_short_ones(spark, tables, expected_hourl
     daily = python_daily(expected_hourly)
     short = daily[daily["hours_count"] < 20].sort_values(["date_utc", "station_id"], ascending=[False, True]).head(30)
     assert_same_rows(weather.dq_incomplete_days(spark, tables).toPandas(), short[["station_id", "date_utc", "hours_count"]])
+
+
+def test_clean_publish_sets_implausible_hours_apart(spark, tables, scratch_dir):
+    hourly = weather.weather_hourly(spark, tables).toPandas()
+    exported = publish_clean(weather.weather_archive_load(spark, tables), scratch_dir)
+    bad = ~hourly.temperature_c.fillna(0).between(-50, 60) | ~hourly.humidity_pct.fillna(0).between(0, 100)
+    assert bad.any()
+    stored = Warehouse(spark, f"{scratch_dir}/warehouse")
+    assert_same_rows(stored.read("quarantine", "weather_hourly").toPandas(), hourly[bad])
+    assert_same_rows(spark.table("weather_hourly").toPandas(), hourly[~bad])
+    rest = hourly[~bad].assign(date_utc=hourly.datetime_utc.dt.date).groupby(["station_id", "date_utc"])
+    want = rest.agg(hours_count=("datetime_utc", "size"), temp_min_c=("temperature_c", "min"), temp_max_c=("temperature_c", "max"), temp_avg_c=("temperature_c", "mean"), humidity_avg_pct=("humidity_pct", "mean"))
+    assert_same_rows(exported.toPandas(), want.reset_index())
+    assert_same_rows(read_csv(spark, f"{scratch_dir}/exports/weather_daily/csv", exported.schema).toPandas(), exported.toPandas())
+
+
+def test_export_stops_on_planted_spikes(spark, tables, scratch_dir):
+    with pytest.raises(dq.QualityGateError):
+        weather.export_weather_mart(spark, tables, scratch_dir)
+    assert not os.listdir(scratch_dir) and weather.weather_mart_export(spark, tables).count() == 0
