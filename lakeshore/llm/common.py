@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,17 @@ def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[p
     return documents.mapInArrow(derive, T.StructType([*(documents.schema[n] for n in names), *new.fields]))
 
 
+def carried(documents: DataFrame, used: list[str]) -> DataFrame:
+    """The columns ``used``, and all of ``documents`` in one struct where an operator's own columns can't clash with them."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in used]
+    return documents.select(*used, F.struct(*(others or [F.lit(0)])).alias("carried_columns"))
+
+
+def unpacked(rows: DataFrame, used: list[str], names: list[str]) -> list[Column]:
+    """The columns ``names`` of documents that were ``carried`` with ``used``, for a select."""
+    return [rows[c] if c in used else F.col(f"carried_columns.`{c}`") for c in names]
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

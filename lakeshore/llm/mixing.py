@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import stored, with_text_columns
+from .common import carried, stored, unpacked, with_text_columns
 from .words import word_counts
 
 MOST = 2
@@ -96,8 +96,11 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
     (words), source_size (of all its source), target (words that the mix
     should take from the source) and copies (0 to 2). An empty document has no
     words to give and gets one copy. Equal rows may get different copies; a
-    second run gives the same ones.
+    second run gives the same ones. Columns of ``documents`` named like a result are replaced.
     """
+    used, results = ["doc_id", "source", "text"], ["size", "source_size", "target", "copies"]
+    names = [c for c in documents.columns if c not in results and (keep_text or c != "text")]
+    documents = carried(documents, used)
     rows = stored(sized(documents.select("doc_id", "source", "text") if keep_text else documents, False), "mixing_sizes")
     classes = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     # One row per source, and one per source and size: summaries, however many documents there are.
@@ -113,7 +116,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
     same = F.col("c.source").eqNullSafe(F.col("s.source"))
     classes = classes.alias("c").join(sources.alias("s"), same).where("size > 0").select("source_no", "target", "size", "c.n")
     copies = balanced(classes).groupBy("source_no").applyInPandas(whole_copies, "source_no int, size long, n long, copies long")
-    return share_copies(sized(documents, True) if keep_text else rows, sources, copies)
+    dealt = share_copies(sized(documents, True) if keep_text else rows, sources, copies)
+    return dealt.select(*unpacked(dealt, used, names), *results)
 
 
 def share_copies(rows: DataFrame, sources: DataFrame, copies: DataFrame) -> DataFrame:
@@ -136,3 +140,11 @@ def share_copies(rows: DataFrame, sources: DataFrame, copies: DataFrame) -> Data
     dealt = rows.withColumn("place", place).join(parts.select(*key, "salt", "here", "due"), [*key, "salt"], "left")
     given = F.expr("due div here + if(place <= due % here, 1, 0)")
     return dealt.select(*kept, "source_size", "target", F.coalesce(given, F.lit(1)).cast("int").alias("copies"))
+
+
+def repeated(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+    """Each row of ``documents`` as often as ``mix`` takes it, in the same columns."""
+    used = ["doc_id", "source", "text"]
+    mixed = mix(carried(documents, used), weights, share, keep_text=True)
+    times = mixed.where("copies > 0").withColumn("time", F.explode(F.expr("sequence(1, copies)")))
+    return times.select(*unpacked(times, used, documents.columns))

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, with_text_columns
+from .common import carried, stored, unpacked, with_text_columns
 from .words import mixed, word_hashes, words_of
 
 STATISTICS = ["n_words", "mean_length", "distinct_words", "commonest_word", "distinct_triples", "capitals", "digits", "marks", "symbols", "breaks", "long_words", "wide"]
@@ -134,8 +134,12 @@ def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def accepted(documents: DataFrame, labels: DataFrame, least: float) -> DataFrame:
     """The rows of ``documents`` whose quality is at least ``least``, in the same columns.
 
-    It learns from the labelled rows first, and measures the others only as it filters them.
+    It learns from up to ``MOST_LABELLED`` labelled rows first, picked by a
+    hash, and measures the others only as it filters them.
     """
+    # 50,000 pairs of numbers at most.
+    labels = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
     known = documents.selectExpr("cast(doc_id as long) doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
     score = fit(stored(with_statistics(known), "quality_statistics"), labels)
-    return with_statistics(documents, keep_text=True).where(score >= least).select(*documents.columns)
+    good = with_statistics(carried(documents, ["text"]), keep_text=True).where(score >= least)
+    return good.select(*unpacked(good, ["text"], documents.columns))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import groups, in_block_pairs, short_batches, stored, with_text_columns
+from .common import carried, groups, in_block_pairs, short_batches, stored, unpacked, with_text_columns
 from .components import smallest_reachable
 from .words import mixed, word_hashes, words_of
 
@@ -346,6 +346,8 @@ def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     def digests(text: pa.Array) -> list[pa.Array]:
         return [pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in shingle_sets(text, size)], pa.binary())]
 
-    rows = with_text_columns(documents, digests, "shingle_set binary")
+    used, columns = ["doc_id", "text"], documents.columns
+    rows = with_text_columns(carried(documents, used), digests, "shingle_set binary")
     kept = rows.join(first, (F.col("shingle_set") == F.col("first_set")) & (own == F.col("first_id")), "left_semi").dropDuplicates(["shingle_set"])
-    return kept.union(rows.where("shingle_set is null")).select(*documents.columns)
+    kept = kept.union(rows.where("shingle_set is null"))
+    return kept.select(*unpacked(kept, used, columns))

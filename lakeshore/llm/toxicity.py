@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import with_text_columns
-from .words import LOWER, mixed, word_hashes, words_of
+from .common import carried, unpacked, with_text_columns
+from .words import CODES, LOWER, Words, mixed, run_hashes, text_bytes
 
 WINDOW, STEP = 32, 24
 BUCKETS, WIDTH, HIDDEN = 1 << 15, 8, 12  # bucket 0 stands for what a training step hides
@@ -26,13 +26,39 @@ STARTS = (3, 4, 5, 6, 7, 8)  # numbers of first characters that are looked up to
 MOST_TEXTS, MOST_BYTES = 2000, 20_000
 AT_ONCE = 2048
 
+BYTES = np.arange(256)
+MARKS = (BYTES < 128) & ~np.isin(BYTES, [*b"'0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
+SPOKEN_CODES = np.where(MARKS, np.uint64(0), CODES)[LOWER]
+THAI = [0xB8, 0xB9]
+
 Model = dict[str, np.ndarray]
 
 
+def spoken(column: pa.Array) -> Words:
+    """Where the words of each text lie, without the marks around them.
+
+    ASCII marks other than the apostrophe end a word. Characters from E2 80 80
+    in UTF-8 up to the end of its three-byte range, and Thai ones, each stand
+    alone: they are marks, or belong to scripts that put no space between words.
+    """
+    data, offsets = text_bytes(column)
+    alone = np.flatnonzero((data >= 0xE2) & (data < 0xF0) | (data == 0xE0) & np.isin(np.append(data[1:], np.zeros(1, np.uint8))[: len(data)], THAI))
+    inside = ~MARKS[data]
+    begins = np.zeros(len(data) + 3, bool)
+    begins[offsets] = True
+    begins[alone] = True
+    begins[alone + 3] = True
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1] | begins[1 : len(data)]
+    last[:-1] &= ~inside[1:] | begins[1 : len(data)]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(data, offsets, starts, ends, np.searchsorted(offsets, starts, "right") - 1)
+
+
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of the texts as buckets (word, then its starts), the number of each word, and the words' texts."""
-    words = words_of(column)
-    hashes, first, each = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+    words = spoken(column)
+    hashes, first, each = np.unique(run_hashes(words.data, words.starts, SPOKEN_CODES), return_index=True, return_inverse=True)
     start, size = words.starts[first], (words.ends - words.starts)[first]
     out = np.empty((len(hashes), 1 + len(STARTS)), np.int64)
     out[:, 0] = hashes % np.uint64(BUCKETS - 1) + np.uint64(1)
@@ -248,3 +274,10 @@ def score(documents: DataFrame, labels: DataFrame, keep_text: bool = False) -> D
     model = fit(documents.selectExpr("cast(doc_id as long) doc_id", "text"), labels)
     judge = (lambda text: [pa.array(np.full(len(text), model))]) if isinstance(model, float) else (lambda text: [pa.array(text_scores(model, text))])
     return with_text_columns(documents, judge, "toxicity double", keep_text)
+
+
+def harmless(documents: DataFrame, labels: DataFrame, below: float) -> DataFrame:
+    """The rows of ``documents`` whose toxicity is lower than ``below``, in the same columns."""
+    used = ["doc_id", "text"]
+    scored = score(carried(documents, used), labels, keep_text=True).where(F.col("toxicity") < below)
+    return scored.select(*unpacked(scored, used, documents.columns))
