@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore.llm import mixing, packing, quality, similar_texts, toxicity
 from lakeshore.llm.common import labels_of, stored, table
@@ -18,8 +17,7 @@ def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a toxic window."""
-    scored = toxicity.score(docs, labels_of(spark, sf_dir, "toxic"), keep_text=True)
-    return scored.where(F.col("toxicity") < TOXICITY_REJECTED).select(*docs.columns)
+    return toxicity.harmless(docs, labels_of(spark, sf_dir, "toxic"), TOXICITY_REJECTED)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +27,7 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix(docs, keep_text=True)
-    return copies.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixing.repeated(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
