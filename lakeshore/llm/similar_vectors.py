@@ -1,13 +1,14 @@
 """Vectors of high cosine, found by counting collisions of their projections.
 
-All vectors are projected on many directions. Two near ones lie within a
-narrow window of each other on most projections, and two others on few. A
-pair whose collisions reach a count that almost every near pair reaches is
-verified by its cosine.
-
-Windows of single projections would pair each vector with a fixed share of
-all others. So the sorted lists are first cut into cells by the signs of some
-projections. A pair is counted in the first list where it shares a cell.
+All vectors are projected on many directions, and each projection is sorted.
+The window around a vector's own place then holds those that collide with it.
+Two near vectors collide on most projections, and two others on few. A pair
+whose collisions reach a count that almost every near pair reaches is verified
+by its cosine.
+
+A window of one projection holds a fixed share of all vectors. So the lists
+are first cut into cells by the signs of some projections, and sorted within
+these. A pair is counted in the first list where it shares a cell.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ MISSED = 0.002  # of the pairs at the least cosine
 ROWS_PER_BLOCK = 4096
 ROWS_PER_CELL = 2048  # large cells need few lists, and each list sends every vector once
 MOST_SENT = 500_000  # cells, of 16 bytes each
-STEPS = 1 << 14  # per unit of length, for projections as 16-bit numbers
 
 
 def directions(seed: int, width: int, n: int) -> np.ndarray:
@@ -68,6 +68,49 @@ def unit_rows(column: pa.Array, kind: str) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def windows(around: np.ndarray, places: np.ndarray, window: float) -> np.ndarray:
+    """For each place in ``around``, a bitmap of the ``places`` no further away than ``window``.
+
+    A window is a run of the sorted places, so its bitmap is the difference of those of two beginnings.
+    """
+    order = np.argsort(places)
+    beginnings = np.zeros((len(places) + 1, -(-len(places) // 64)), np.uint64)
+    beginnings[np.arange(1, len(places) + 1), order >> 6] = np.uint64(1) << (order & 63).astype(np.uint64)
+    np.bitwise_or.accumulate(beginnings, 0, out=beginnings)
+    ordered = places[order]
+    return beginnings[np.searchsorted(ordered, around + window, "right")] ^ beginnings[np.searchsorted(ordered, around - window, "left")]
+
+
+def colliding(rows: np.ndarray, others: np.ndarray, window: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row and another whose projections, one per column, collide at least ``least`` times.
+
+    All pairs are counted at once, in bitmaps of the binary digits of their counts. The counts start so far below a
+    power of two that those which reach ``least`` have its digit.
+    """
+    top = (rows.shape[1] + 1).bit_length()
+    shape = len(rows), -(-len(others) // 64)
+    start = (1 << top) - least
+    digits = [[np.full(shape, ~np.uint64(0))] if start >> k & 1 else [] for k in range(top + 1)]
+
+    def add(k: int, bitmap: np.ndarray) -> None:
+        digits[k].append(bitmap)
+        if len(digits[k]) == 3 and k < top:
+            a, b, c = digits[k]
+            odd = a ^ b
+            digits[k] = [odd ^ c]
+            add(k + 1, a & b | odd & c)
+
+    for around, places in zip(rows.T, others.T, strict=True):
+        add(0, windows(around, places, window))
+    for k in range(top):
+        if len(digits[k]) == 2:
+            add(k, np.zeros(shape, np.uint64))
+    reached = np.bitwise_or.reduce([np.zeros(shape, np.uint64), *digits[top]])
+    row, word = np.nonzero(reached)
+    at, bit = np.nonzero(np.unpackbits(reached[row, word].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    return row[at], word[at] * 64 + bit
+
+
 def links_of(batches: Iterator[pa.RecordBatch], cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks: each vector's number of linked rows (``a`` and ``n``), and links that connect what all links connect (``a`` and ``b``)."""
 
@@ -80,17 +123,12 @@ def links_of(batches: Iterator[pa.RecordBatch], cosine: float, kind: str) -> Ite
         vectors = unit_rows(group.column("vector").combine_chunks(), kind)
         cells = np.frombuffer(b"".join(group.column("cells").to_pylist()), "<i4").reshape(len(rep), -1)
         window, least = calibrated(vectors.shape[1], cosine)
-        # Differences of unsigned numbers wrap around, so one comparison covers both sides of a window.
-        reach = np.uint16(min(ceil(window * STEPS) + 1, 2 * STEPS - 1))
-        places = np.rint(vectors @ directions(1, vectors.shape[1], PROJECTIONS) * STEPS).astype(np.int16).view(np.uint16).T.copy()
+        places = vectors @ directions(1, vectors.shape[1], PROJECTIONS)
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found_a, found_b = [], []
-        for at in range(0, len(left), 256):
-            rows, others = left[at : at + 256], right[at if low == high else 0 :]
-            counts = np.zeros((len(rows), len(others)), np.uint8)
-            for place in places:
-                counts += (place[rows] + reach)[:, None] - place[others] <= 2 * reach
-            i, j = np.nonzero(counts >= least)
+        for at in range(0, len(left), 1024):
+            rows, others = left[at : at + 1024], right[at if low == high else 0 :]
+            i, j = colliding(places[rows], places[others], window, least)
             i, j = rows[i], others[j]
             once = i < j if low == high else np.ones(len(i), bool)
             once &= ~(cells[i, :which] == cells[j, :which]).any(1)

@@ -216,17 +216,54 @@ def vectors(spark, rng, n=400, width=24):
     return x, spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
 
 
+def smallest_linked(linked: np.ndarray) -> list[int]:
+    """The smallest row that the links of a symmetric matrix reach from each row."""
+    label = np.arange(len(linked))
+    while True:
+        new = np.where(linked | np.eye(len(linked), dtype=bool), label, len(linked)).min(1)
+        if (new == label).all():
+            return label.tolist()
+        label = new
+
+
 def test_near_vectors_equal_all_cosines(spark):
     x, frame = vectors(spark, np.random.default_rng(1))
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    linked = unit @ unit.T >= 0.9
+    links, smallest = linked.sum(1) - 1, smallest_linked(linked)
     rows = {r.vec_id: r for r in similar_vectors.near_vectors(frame).collect()}
     assert len(rows) == 406 and all(rows[i].n_links == 0 and rows[i].kept for i in range(400, 406))
-    assert np.mean([rows[i].n_links == links[i] for i in range(400)]) > 0.99
-    assert all(rows[i].component_id <= i and rows[i].kept == (rows[i].component_id == i) for i in range(400))
+    assert [(rows[i].n_links, rows[i].component_id, rows[i].kept) for i in range(400)] == [(links[i], smallest[i], smallest[i] == i) for i in range(400)]
     assert similar_vectors.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_few_links_near_the_threshold_are_missed_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "ROWS_PER_CELL", 100)
+    monkeypatch.setattr(similar_vectors, "ROWS_PER_BLOCK", 64)
+    rng = np.random.default_rng(5)
+    x, away = rng.normal(size=(2, 1000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = rng.uniform(0.88, 0.92, (1000, 1))
+    y = cosine * x + np.sqrt(1 - cosine**2) * away
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))], "vec_id long, embedding array<double>")
+    rows = {r.vec_id: r for r in similar_vectors.near_vectors(frame).collect()}
+    found = [rows[i + 1000].component_id == i and rows[i].n_links == 1 for i in range(1000)]
+    near = cosine[:, 0] >= 0.9
+    assert not np.any(np.array(found) & ~near)
+    assert np.mean(np.array(found)[near]) >= 0.99
+
+
+@pytest.mark.parametrize("least", [1, 7, 8, 12, 20])
+def test_collisions_equal_counting_every_pair(least):
+    rng = np.random.default_rng(least)
+    rows, others = rng.integers(0, 20, (70, 20)) / 4, rng.integers(0, 20, (130, 20)) / 4
+    i, j = similar_vectors.colliding(rows, others, 1.0, least)
+    expected = np.argwhere((np.abs(rows[:, None] - others) <= 1.0).sum(2) >= least)
+    assert sorted(zip(i.tolist(), j.tolist(), strict=True)) == [tuple(p) for p in expected.tolist()]
+
+
 def test_tree_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "PAGE", 16)
     monkeypatch.setattr(inner_products, "ROWS_PER_SHARD", 150)
