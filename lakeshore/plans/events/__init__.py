@@ -174,7 +174,7 @@ def event_stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Sessions kept current while ``event_log`` streams in; touched users' sessions are rebuilt."""
+    """Sessions kept current while ``event_log`` streams in; sessions near a changed event are rebuilt."""
     store = _stream_marts(spark, tables, "event_stream_sessions", daily=False, sessions=True)
     return store.sessions().drop("session_number")
 
@@ -182,7 +182,7 @@ def event_stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
 def late_event_restatement(spark: SparkSession, tables: str) -> DataFrame:
     """Load all delivery files but the newest, build the marts, then apply the newest and restate.
 
-    Only the dates and users that the newest delivery touches are rebuilt;
+    Only the dates and sessions that the newest delivery touches are rebuilt;
     the result equals the daily mart built over all files at once.
     """
     from ...operators.incremental import EventTables
@@ -195,9 +195,9 @@ def late_event_restatement(spark: SparkSession, tables: str) -> DataFrame:
     store = EventTables(Warehouse(spark, f"{run_dir(spark, 'late_event_restatement')}/warehouse"))
     store.apply_deliveries(rows.where(F.col("source_file") < last), REPLAY_CLOCK)
     store.rebuild_marts()
-    dates, users = store.apply_deliveries(rows.where(F.col("source_file") == last), REPLAY_CLOCK)
+    dates, touched = store.apply_deliveries(rows.where(F.col("source_file") == last), REPLAY_CLOCK)
     store.restate_daily(dates)
-    store.restate_sessions(users)
+    store.restate_sessions(touched)
     return store.daily_metrics()
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +78,9 @@ class Warehouse:
         """Make ``folders`` the next version. Spark marks its list as complete last, with one file."""
         versions = f"{self.path(layer, table)}/versions"
         number = max((int(name) for name in names_in(self.spark, versions)), default=-1) + 1
-        self.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{versions}/{number:09d}")
+        # From Arrow, Spark reads the list without starting Python workers.
+        listed = self.spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+        listed.coalesce(1).write.parquet(f"{versions}/{number:09d}")
 
     def _write(self, layer: str, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         """Store ``rows`` beside the table's versions; returns their folders."""
