@@ -124,6 +124,10 @@ def test_every_series_is_held_out_once(spark, tables):
     assert (folds.mae * folds.test_rows).sum() < mean_error
 
 
+def test_split_statistics_leave_room_for_rows():
+    assert 4 * forest.ForestParams().max_memory_mb <= 1024  # four cores of one executor
+
+
 def test_one_series_cannot_be_held_out(spark, tables):
     one = sensors.split_rows(spark, tables).where("source_file is null")
     with pytest.raises(RuntimeError):
