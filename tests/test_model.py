@@ -128,6 +128,16 @@ def test_split_statistics_leave_room_for_rows():
     assert 4 * forest.ForestParams().max_memory_mb <= 1024  # four cores of one executor
 
 
+def test_models_train_on_no_more_partitions_than_their_cores(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(forest, "forest_pipeline", lambda params: type("Pipe", (), {"fit": lambda self, rows: seen.append(rows.rdd.getNumPartitions())})())
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 100, 1, 3 * cores).select(*[F.col("id").cast("double").alias(c) for c in MODEL_FEATURES], F.col("id").alias("rul"))
+    forest.train(rows)
+    forest.train(rows, at_once=cores)
+    assert seen == [cores, 1]
+
+
 def test_one_series_cannot_be_held_out(spark, tables):
     one = sensors.split_rows(spark, tables).where("source_file is null")
     with pytest.raises(RuntimeError):
