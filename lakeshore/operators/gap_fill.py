@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .nearest import CELLS, bound_km, candidates
+from .nearest import bound_km, candidates, grid_widths
 from .quality import materialize
 
 PLAUSIBLE_C = (-50.0, 60.0)
 HOUR = ["station_id", "datetime_utc"]
 FIRST_NEIGHBOURS = 8
+# Stations in a cell of the first grid: its blocks should show most stations their first neighbours.
+CROWD = 32
 
 
 def neighbours(stations: DataFrame, around: DataFrame, cell: float, beyond: float | None) -> DataFrame:
@@ -58,7 +60,8 @@ def filled_series(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     missing = materialize(missing.join(given.select("datetime_utc").distinct(), "datetime_utc", "left_semi"))
 
     found = given.where("false").select(F.col("donor").alias("station_id"), "datetime_utc", F.struct(F.lit(0.0).alias("distance_km"), "donor", "temperature_c").alias("best"))
-    for cell, beyond in zip(CELLS, (None, *CELLS)):
+    widths = grid_widths(stations, CROWD)
+    for cell, beyond in zip(widths, (None, *widths)):
         lacking = stations.join(missing.select("station_id").distinct(), "station_id", "left_semi")
         near = materialize(neighbours(stations, lacking, cell, beyond))
         for some in (F.col("rank") <= FIRST_NEIGHBOURS, F.col("rank") > FIRST_NEIGHBOURS):

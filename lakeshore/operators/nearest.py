@@ -7,7 +7,8 @@ candidate is final when it is strictly closer than the nearest place outside
 the block could be; other points retry in a coarser grid, until one cell
 covers the globe. That bound is the smaller of the distances to the block's
 bounding parallels (along the meridian) and to its bounding meridians
-(``asin(cos(lat) * sin(dlon))``).
+(``asin(cos(lat) * sin(dlon))``). The more crowded the stations, the finer the
+first grid, so that a point meets about as many of them in any network.
 """
 
 from __future__ import annotations
@@ -22,6 +23,19 @@ from ..session import ensure_checkpoint_dir
 
 # Widths of a grid's cells in degrees. Each divides a full circle, so that no block is cut short at the date line.
 CELLS = (1.0, 3.0, 9.0, 30.0, 90.0, 360.0)
+# Stations that share a cell of the first grid, at most, as seen by an average station.
+CROWD = 8
+# Halvings of one degree down to cells of about two metres.
+FINEST = 16
+
+
+def grid_widths(stations: DataFrame, crowd: int = CROWD) -> tuple[float, ...]:
+    """Widths of the grids to search one after another: finer ones before ``CELLS`` where stations are crowded."""
+    lat, lon = (F.floor(F.col(c)).alias(c) for c in ("lat", "lon"))
+    held = stations.groupBy(lat, lon).count()
+    met = held.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 0
+    halvings = min(FINEST, math.ceil(math.log(max(met / crowd, 1), 4)))
+    return (*(2.0**-k for k in range(halvings, 0, -2)), *CELLS)
 
 
 def _cells(cell_degrees: float) -> tuple[int, int]:
@@ -103,12 +117,13 @@ def nearest(
     station columns and ``distance_km``.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    stations = stations.select(*station_cols)
+    # Of stations at one place, only the first by id can be nearest.
+    stations = stations.groupBy("lat", "lon").agg(F.min(F.struct(*station_cols)).alias("first")).select("first.*").checkpoint(eager=True)
     pending = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         point_key, F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon")
     )
     found = []
-    for cell in CELLS:
+    for cell in grid_widths(stations):
         near = candidates(pending, stations, cell)
         best = near.groupBy(point_key).agg(
             F.min(F.struct("distance_km", *station_cols)).alias("__best"), F.first("bound_km").alias("bound_km")

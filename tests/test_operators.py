@@ -22,7 +22,7 @@ from lakeshore.operators import sessions as ss
 from lakeshore.operators import weather as wx
 from lakeshore.operators.dedup import latest_per_key, rows_of_latest
 from lakeshore.operators.drift import feature_drift
-from lakeshore.operators.nearest import nearest
+from lakeshore.operators.nearest import candidates, grid_widths, nearest
 from lakeshore.schemas import CYCLE_SCHEMA
 from lakeshore.sources.weather import archive_readings, choose_member, parse_station_catalogue
 
@@ -138,6 +138,17 @@ def test_nearest_ties_go_to_lower_id(spark):
     assert nearest(pts, _stations(spark, stations)).first().station_id == 3
 
 
+def test_crowded_stations_are_searched_by_a_finer_grid(spark):
+    rng = random.Random(5)
+    stations = [(i, i, "s", "x", rng.uniform(50, 52), rng.uniform(9, 11), 1) for i in range(3000)]
+    points = [(i, rng.uniform(49, 53), rng.uniform(8, 12)) for i in range(60)]
+    placed = _stations(spark, stations)
+    found = nearest(spark.createDataFrame(points, "location_id long, lat double, lon double"), placed).collect()
+    assert {r.location_id: r.station_id for r in found} == {k: v[1] for k, v in _brute_nearest(points, stations).items()}
+    met = candidates(spark.createDataFrame(points, "location_id long, point_lat double, point_lon double"), placed, grid_widths(placed)[0])
+    assert met.count() < 60 * 100
+
+
 def test_station_catalogue_rules(spark):
     # Made-up catalogue lines for the test.
     lines = [
