@@ -50,21 +50,13 @@ def choose_member(names: list[str]) -> str:
 
 
 def _extract_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The data member of each archive in a frame of its own, so that a worker never holds more than one unzipped."""
     for batch in batches:
-        names, contents = [], []
-        for blob in batch["archive_bytes"]:
+        for i, blob in enumerate(batch["archive_bytes"]):
             with zipfile.ZipFile(io.BytesIO(blob)) as archive:
                 name = choose_member(archive.namelist())
-                names.append(name)
-                contents.append(archive.read(name))
-        yield pd.DataFrame(
-            {
-                "archive_id": batch["archive_id"],
-                "landed_at": batch["landed_at"],
-                "member_name": names,
-                "member_bytes": contents,
-            }
-        )
+                member = archive.read(name)
+            yield batch.iloc[i : i + 1][["archive_id", "landed_at"]].assign(member_name=name, member_bytes=[member])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

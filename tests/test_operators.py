@@ -24,7 +24,7 @@ from lakeshore.operators.dedup import latest_per_key, rows_of_latest
 from lakeshore.operators.drift import feature_drift
 from lakeshore.operators.nearest import candidates, grid_widths, nearest
 from lakeshore.schemas import CYCLE_SCHEMA
-from lakeshore.sources.weather import archive_readings, choose_member, parse_station_catalogue
+from lakeshore.sources.weather import _extract_members, archive_readings, choose_member, parse_station_catalogue
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -185,6 +185,12 @@ def _zip(members: dict[str, str]) -> bytes:
     return buf.getvalue()
 
 
+def test_archives_are_unzipped_one_at_a_time():
+    blobs = [_zip({"produkt.txt": f"made up {i}"}) for i in range(3)]
+    frames = list(_extract_members(iter([pd.DataFrame({"archive_id": [1, 2, 3], "landed_at": [T0] * 3, "archive_bytes": blobs})])))
+    assert [[(r.archive_id, r.member_bytes) for r in f.itertuples()] for f in frames] == [[(i + 1, b"made up %d" % i)] for i in range(3)]
+
+
 def test_archive_parsing_rules(spark):
     # Made-up archive members for the test.
     member = (
