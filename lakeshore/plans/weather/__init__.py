@@ -174,7 +174,7 @@ def weather_archive_stream_load(spark: SparkSession, tables: str) -> DataFrame:
 def weather_late_archive_restatement(spark: SparkSession, tables: str) -> DataFrame:
     """Load every archive but the latest landed, build the daily mart, then apply the latest and restate its days."""
     from ...session import run_dir
-    from ...streaming.weather import ReadingTables
+    from ...streaming.weather import STATION_GROUP, ReadingTables, stored_schema, with_station_group
     from ...tables import Warehouse
 
     utc(spark)
@@ -182,9 +182,9 @@ def weather_late_archive_restatement(spark: SparkSession, tables: str) -> DataFr
     last = archives.orderBy(F.col("landed_at").desc(), F.col("archive_id").desc()).select("archive_id").first()[0]
     wh = Warehouse(spark, f"{run_dir(spark, 'weather_late_archive_restatement')}/warehouse")
     store = ReadingTables(wh)
-    wh.define("mart", "weather_daily", wx.DAILY_WEATHER_SCHEMA)
+    wh.define("mart", "weather_daily", stored_schema(wx.DAILY_WEATHER_SCHEMA))
     store.apply_archives(archives.where(F.col("archive_id") != last))
-    wh.overwrite("mart", "weather_daily", wx.daily_weather(wx.publish_hourly(store.readings())), "station_id")
+    wh.overwrite("mart", "weather_daily", with_station_group(wx.daily_weather(wx.publish_hourly(store.readings()))), STATION_GROUP)
     touched = store.apply_archives(archives.where(F.col("archive_id") == last))
     restate_daily_weather(wh, store, touched)
     return wh.read("mart", "weather_daily").select(
@@ -195,18 +195,19 @@ def weather_late_archive_restatement(spark: SparkSession, tables: str) -> DataFr
 def restate_daily_weather(wh, store, touched: DataFrame) -> None:
     """Rebuild the daily rows of the touched station-days; other days keep their stored values.
 
-    Only the distinct station ids reach the Spark driver, to name the
-    partitions to rewrite.
+    Only the numbers of the station groups to rewrite reach the Spark driver.
     """
+    from ...streaming.weather import RAW_READINGS, STATION_GROUP, with_station_group
+
     pairs = touched.where(F.col("station_id").isNotNull())
-    stations = sorted(r[0] for r in pairs.select("station_id").distinct().collect())
-    if not stations:
+    groups = sorted(r[0] for r in with_station_group(pairs).select(STATION_GROUP).distinct().collect())
+    if not groups:
         return
-    hourly = wx.publish_hourly(store.readings().where(F.col("station_id").isin(stations)))
-    fresh = wx.daily_weather(hourly).join(pairs, ["station_id", "date_utc"], "left_semi")
-    stored = wh.read("mart", "weather_daily").where(F.col("station_id").isin(stations))
-    kept = stored.join(pairs, ["station_id", "date_utc"], "left_anti")
-    wh.replace_partitions("mart", "weather_daily", kept.unionByName(fresh.select(*kept.columns)), "station_id", stations)
+    readings = wh.partitions_of(*RAW_READINGS, STATION_GROUP, groups)
+    readings = readings.join(pairs.select("station_id").distinct(), "station_id", "left_semi")
+    fresh = wx.daily_weather(wx.publish_hourly(readings)).join(pairs, ["station_id", "date_utc"], "left_semi")
+    kept = wh.partitions_of("mart", "weather_daily", STATION_GROUP, groups).join(pairs, ["station_id", "date_utc"], "left_anti")
+    wh.replace_partitions("mart", "weather_daily", kept.unionByName(with_station_group(fresh)), STATION_GROUP, groups)
 
 
 def export_weather_mart(spark: SparkSession, tables: str, target: str) -> DataFrame:

@@ -22,14 +22,27 @@ ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 RAW_READINGS = ("raw", "readings")
+# Stored tables are cut into this many groups of stations. A folder for each station would make files as small as
+# its data and as many as there are stations.
+STATION_GROUPS, STATION_GROUP = 64, "station_group"
+
+
+def with_station_group(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are stored: with the group of their station, null for those without one."""
+    group = F.when(F.col("station_id").isNotNull(), F.pmod(F.hash("station_id"), F.lit(STATION_GROUPS)))
+    return rows.withColumn(STATION_GROUP, group)
+
+
+def stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(STATION_GROUP, T.IntegerType())])
 
 
 class ReadingTables:
-    """Raw hourly readings, partitioned by station so that an archive rewrites only its station."""
+    """Raw hourly readings, partitioned by groups of stations so that an archive rewrites only its station's group."""
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
-        self.wh.create_if_absent(*RAW_READINGS, READING_SCHEMA)
+        self.wh.create_if_absent(*RAW_READINGS, stored_schema(READING_SCHEMA))
 
     def apply_archives(self, archives: DataFrame) -> DataFrame:
         """Parse archives and replace stored readings by station-hour; returns the touched (station, date) pairs.
@@ -45,10 +58,10 @@ class ReadingTables:
             batch.select("station_id", F.to_date("datetime_utc").alias("date_utc"))
         )
         touched = days.distinct().checkpoint(eager=True)
-        self.wh.replace_by_key(*RAW_READINGS, keyed, wx.READING_KEYS, "station_id")
+        self.wh.replace_by_key(*RAW_READINGS, with_station_group(keyed), wx.READING_KEYS, STATION_GROUP)
         unkeyed = batch.where(F.col("station_id").isNull() | F.col("datetime_utc").isNull())
         if not unkeyed.isEmpty():
-            self.wh.append(*RAW_READINGS, unkeyed, "station_id")
+            self.wh.append(*RAW_READINGS, with_station_group(unkeyed), STATION_GROUP)
         return touched
 
     def readings(self) -> DataFrame:

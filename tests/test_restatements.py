@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import zipfile
+
 import pytest
 
 from lakeshore.plans import events, sensors, weather
+from lakeshore.streaming import weather as wx_stream
+from lakeshore.tables import Warehouse
 
 from .oracle import assert_same_rows
 
@@ -25,3 +31,17 @@ def test_equals_full_rebuild(spark, small_tables, incremental, rebuild, dropped)
     if dropped:
         expected = expected.drop(*dropped)
     assert_same_rows(incremental(spark, small_tables).toPandas(), expected.toPandas())
+
+
+def test_readings_are_stored_by_groups_of_stations(spark, scratch_dir):
+    """Made-up archives of many stations fill a bounded number of folders."""
+    store = wx_stream.ReadingTables(Warehouse(spark, scratch_dir))
+    archives = []
+    for i in range(150):
+        zipped = io.BytesIO()
+        with zipfile.ZipFile(zipped, "w") as z:
+            z.writestr("produkt.txt", f"STATIONS_ID;MESS_DATUM;TT_TU\n{i};2024010100;1.0")
+        archives.append((i, f"{i}.zip", dt.datetime(2024, 1, 2), zipped.getvalue()))
+    store.apply_archives(spark.createDataFrame(archives, wx_stream.ARCHIVE_SCHEMA))
+    assert store.readings().count() == 150
+    assert len(store.wh._folders(*wx_stream.RAW_READINGS)) <= wx_stream.STATION_GROUPS
