@@ -75,3 +75,24 @@ def test_a_list_without_its_mark_is_no_version(spark, scratch_dir):
     assert wh.read("mart", "t").count() == 3
     wh.overwrite("mart", "t", spark.range(4))
     assert wh.read("mart", "t").count() == 4
+
+
+def test_keyed_replace_computes_a_batch_once_and_rewrites_only_replaced_partitions(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    schema = T.StructType.fromDDL("key string, value long, day string")
+    wh.create_if_absent("raw", "t", schema)
+    wh.replace_by_key("raw", "t", spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("c", 1, "z")], schema), ["key"], "day")
+    before = {f.split("/")[-1]: f for f in wh._folders("raw", "t")}
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    batch = spark.createDataFrame([("a", 2, "y"), ("d", 2, "z")], schema).withColumn("value", counted("value")).select(*schema.fieldNames())
+    wh.replace_by_key("raw", "t", batch, ["key"], "day", among=["x"])
+    assert computed.value == 2
+    assert sorted(map(tuple, wh.read("raw", "t").collect())) == [("a", 2, "y"), ("b", 1, "y"), ("c", 1, "z"), ("d", 2, "z")]
+    after = wh._folders("raw", "t")
+    assert before["day=x"] not in after and before["day=y"] in after and before["day=z"] in after
