@@ -90,7 +90,8 @@ def summarize_sessions(numbered: DataFrame, user_col: str = "user_id", time_col:
 
 
 def user_sessions(staged: DataFrame, **kwargs) -> DataFrame:
-    return summarize_sessions(number_sessions(staged, **kwargs))
+    """Sessions of staged events. Only the columns that sessions depend on are moved and stored on the way."""
+    return summarize_sessions(number_sessions(staged.select("event_id", "user_id", "event_time_utc"), **kwargs))
 
 
 def daily_session_metrics(sessions: DataFrame) -> DataFrame:

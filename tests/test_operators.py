@@ -43,6 +43,11 @@ def test_session_gap_boundary(spark):
     assert [(r.session_number, r.events_in_session, r.session_duration_seconds) for r in got] == [(1, 2, 1800.0), (2, 1, 0.0)]
 
 
+def test_sessions_leave_other_columns_alone(spark):
+    events = _events(spark, [("a", "u1", T0)]).withColumn("page", F.raise_error(F.lit("page is not needed")).cast("string"))
+    assert ss.user_sessions(events).count() == 1
+
+
 def test_late_event_merges_sessions(spark):
     rows = [("a", "u1", T0.replace(hour=10)), ("b", "u1", T0.replace(hour=10, minute=50))]
     assert ss.user_sessions(_events(spark, rows)).count() == 2
