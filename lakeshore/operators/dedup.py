@@ -10,12 +10,16 @@ tie rule the staging layers want.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 LATEST = "__latest"
+# Hashes of repeated keys that go to every task, at most: about 60 bytes each in memory.
+REPEATS_SENT = 3_000_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,3 +47,21 @@ def rows_of_latest(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     latest = df.groupBy(*keys).agg(F.max(by).alias("__latest_by"))
     cond = [df[k].eqNullSafe(latest[k]) for k in keys] + [df[by] == latest["__latest_by"]]
     return df.join(latest, cond, "left_semi")
+
+
+def reduce_repeated(df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(df)``, for a ``reduce`` that handles each key on its own and keeps a key's only row as it is.
+
+    Where few keys repeat, only their rows are reduced, and all others stay
+    where they are. Keys are first counted by hash: keys that share one are
+    reduced too, which leaves them as they are. Reads ``df`` several times.
+    """
+    code = F.xxhash64(*keys)
+    repeats = df.groupBy(code.alias("__code")).count().where("count > 1").select("__code").limit(REPEATS_SENT + 1)
+    ensure_checkpoint_dir(df.sparkSession)
+    repeats = repeats.checkpoint(eager=True)
+    if repeats.count() > REPEATS_SENT:
+        return reduce(df)
+    repeats = F.broadcast(repeats)
+    repeated = df.join(repeats, code == F.col("__code"), "left_semi")
+    return df.join(repeats, code == F.col("__code"), "left_anti").unionByName(reduce(repeated))

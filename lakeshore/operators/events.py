@@ -12,26 +12,29 @@ from pyspark.sql import functions as F
 from ..functions.numeric import rounded_ratio
 from ..functions.times import day, elapsed_micros, elapsed_seconds
 from ..schemas import COUNTED_EVENT_TYPES, EVENT_COLUMNS
-from .dedup import latest_per_key
+from .dedup import latest_per_key, reduce_repeated
 
 # Order of preference among copies of one event: newest load first.
 STAGING_ORDER = ["loaded_at", "source_file", "ingested_at_utc"]
 
 
-def stage_events(raw: DataFrame, through: str | None = None) -> DataFrame:
+def stage_events(raw: DataFrame, through: str | None = None, few_copies: bool = False) -> DataFrame:
     """One row per non-null event_id: the latest delivered copy, event type lower-cased (not trimmed).
 
     Copies are compared by ``STAGING_ORDER`` and then by the other columns
     in table order, so the columns after ``through`` in that order can only
     break ties between copies that already agree on every earlier column.
     Passing ``through`` drops them: the kept columns are the same as in the
-    full staging, and the scan and the shuffle carry less.
+    full staging, and the scan and the shuffle carry less. With ``few_copies``,
+    events with a single copy aren't shuffled; ``raw`` should be stored then.
     """
     ordered = [c for c in EVENT_COLUMNS if c != "event_id"]
     ordered = STAGING_ORDER + [c for c in ordered if c not in STAGING_ORDER]
     columns = ["event_id"] + (ordered if through is None else ordered[: ordered.index(through) + 1])
     rows = raw.where(F.col("event_id").isNotNull()).select(*columns)
-    latest = latest_per_key(rows, ["event_id"], STAGING_ORDER).select(*[c for c in EVENT_COLUMNS if c in columns])
+    reduce = lambda copies: latest_per_key(copies, ["event_id"], STAGING_ORDER)
+    latest = reduce_repeated(rows, ["event_id"], reduce) if few_copies else reduce(rows)
+    latest = latest.select(*[c for c in EVENT_COLUMNS if c in columns])
     if "event_type" in columns:
         latest = latest.withColumn("event_type", F.lower("event_type"))
     return latest

@@ -90,8 +90,11 @@ def summarize_sessions(numbered: DataFrame, user_col: str = "user_id", time_col:
 
 
 def user_sessions(staged: DataFrame, **kwargs) -> DataFrame:
-    """Sessions of staged events. Only the columns that sessions depend on are moved and stored on the way."""
-    return summarize_sessions(number_sessions(staged.select("event_id", "user_id", "event_time_utc"), **kwargs))
+    """Sessions of staged events. Only the columns that sessions depend on are moved and stored on the way.
+
+    Events of a user at the same time are always in one session, so their order doesn't matter here.
+    """
+    return summarize_sessions(number_sessions(staged.select("user_id", "event_time_utc"), tie_col="event_time_utc", **kwargs))
 
 
 def daily_session_metrics(sessions: DataFrame) -> DataFrame:

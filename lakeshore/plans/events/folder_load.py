@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ...operators import events as ev
 from ...operators import quality as dq
+from ...operators.dedup import reduce_repeated
 from ...operators.incremental import DAILY_METRICS, EVENT_DATE, RAW_EVENTS, SESSIONS, STAGED_EVENTS, EventTables, with_event_date
 from ...operators.loads import replay_keyed_loads, stamp_deliveries
 from ...schemas import EVENT_COLUMNS
@@ -33,9 +34,11 @@ def load_landed_events(spark: SparkSession, landing: str, root: str) -> DataFram
     tables = EventTables(Warehouse(spark, f"{root}/warehouse"))
     tables.create()
     landed = typed_events(read_event_files(spark, landing).where(F.col("event_id").isNotNull()))
-    raw = replay_keyed_loads(stamp_deliveries(landed).select(*EVENT_COLUMNS), ["event_id"], "source_file")
+    stamped = stamp_deliveries(landed).select(*EVENT_COLUMNS)
+    # Few events are delivered twice, so the others go from their file to the table without a shuffle.
+    raw = reduce_repeated(stamped, ["event_id"], lambda rows: replay_keyed_loads(rows, ["event_id"], "source_file"))
     tables.wh.overwrite(*RAW_EVENTS, raw, "source_file")
-    staged = with_event_date(ev.stage_events(tables.wh.read(*RAW_EVENTS)))
+    staged = with_event_date(ev.stage_events(tables.wh.read(*RAW_EVENTS), few_copies=True))
     tables.wh.overwrite(*STAGED_EVENTS, staged, EVENT_DATE)
     tables.rebuild_marts()
     report = [(stage, name, tables.wh.read(*table).count()) for stage, name, table in [("raw", "events", RAW_EVENTS), ("staging", "events", STAGED_EVENTS), ("mart", "daily_metrics", DAILY_METRICS), ("mart", "sessions", SESSIONS)]]

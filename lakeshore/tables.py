@@ -28,6 +28,7 @@ from .files import exists, names_in
 # Characters that Spark escapes in partition folder names (as %XX).
 _PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
 LOAD = "load_id"
+CODEC = "zstd"
 
 
 def _escape_partition_value(value: str) -> str:
@@ -91,9 +92,9 @@ class Warehouse:
         load = f"{LOAD}={uuid.uuid4().hex}"
         target = f"{self.path(layer, table)}/data/{load}"
         if partition_by is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=CODEC)
             return [load]
-        rows.write.partitionBy(partition_by).parquet(target)
+        rows.write.partitionBy(partition_by).parquet(target, compression=CODEC)
         return [f"{load}/{name}" for name in names_in(self.spark, target) if name.startswith(f"{partition_by}=")]
 
     def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> None:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from lakeshore.functions.geo import haversine_km
 from lakeshore.functions.numeric import reading, rounded_ratio
 from lakeshore.operators import cycles as cy
+from lakeshore.operators import dedup
 from lakeshore.operators import quality as dq
 from lakeshore.operators import sessions as ss
 from lakeshore.operators import weather as wx
-from lakeshore.operators.dedup import latest_per_key, rows_of_latest
+from lakeshore.operators.dedup import latest_per_key, reduce_repeated, rows_of_latest
 from lakeshore.operators.drift import feature_drift
 from lakeshore.operators.nearest import candidates, grid_widths, nearest
 from lakeshore.schemas import CYCLE_SCHEMA
@@ -48,6 +49,11 @@ def test_sessions_leave_other_columns_alone(spark):
     assert ss.user_sessions(events).count() == 1
 
 
+def test_sessions_do_not_depend_on_event_ids(spark):
+    events = _events(spark, [("a", "u1", T0), ("b", "u1", T0)]).withColumn("event_id", F.raise_error(F.lit("ids are not needed")).cast("string"))
+    assert [r.events_in_session for r in ss.user_sessions(events).collect()] == [2]
+
+
 def test_late_event_merges_sessions(spark):
     rows = [("a", "u1", T0.replace(hour=10)), ("b", "u1", T0.replace(hour=10, minute=50))]
     assert ss.user_sessions(_events(spark, rows)).count() == 2
@@ -245,6 +251,20 @@ def test_rows_of_latest_keeps_copies_of_last_delivery(spark):
     assert got == [2, 3, 4]
 
 
+@pytest.mark.parametrize("sent", [0, 10])
+def test_only_rows_of_repeated_keys_are_reduced(spark, monkeypatch, sent):
+    monkeypatch.setattr(dedup, "REPEATS_SENT", sent)
+    df = spark.createDataFrame([("k", 1), ("k", 2), ("k", 2), ("a", 5), (None, 3), (None, 4), ("", 0)], "key string, x int")
+    seen = []
+
+    def reduce(rows):
+        seen.append(sorted(r.x for r in rows.collect()))
+        return rows_of_latest(rows, ["key"], "x")
+
+    assert sorted(r.x for r in reduce_repeated(df, ["key"], reduce).collect()) == [0, 2, 2, 4, 5]
+    assert seen == [[1, 2, 2, 3, 4] if sent else [0, 1, 2, 2, 3, 4, 5]]
+
+
 def test_gate_fails_only_on_fatal(spark):
     bad = spark.createDataFrame([(1,)], "x int")
     none = spark.createDataFrame([], "x int")
