@@ -17,7 +17,10 @@ NUMBER = r"(?i)^[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf(inity)?)$"
 
 def lenient_double(c: Column) -> Column:
     """Text to double; unparsable text and NaN give null."""
-    text = strip_whitespace(c)
+    return _number(strip_whitespace(c))
+
+
+def _number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
@@ -28,7 +31,7 @@ def reading(c: Column, markers: list[str] | None = None) -> Column:
     """
     markers = MISSING_MARKERS if markers is None else markers
     trimmed = strip_whitespace(c)
-    return F.when(trimmed.isin(markers), F.lit(None).cast("double")).otherwise(lenient_double(trimmed))
+    return F.when(trimmed.isin(markers), F.lit(None).cast("double")).otherwise(_number(trimmed))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 # Runs of white space, tabs and line breaks included.
 WHITESPACE = r"\s+"
+WHITESPACE_CHARACTERS = " \t\n\x0b\f\r"
 
 
 def strip_whitespace(c: Column) -> Column:
     """Remove white space of any kind (tabs too) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARACTERS))
 
 
 def tokens(c: Column) -> Column:

@@ -13,9 +13,9 @@ HOUR_STAMP_PATTERN = "yyyyMMddHH"
 
 def strict(parsed: Column, raw: Column, what: str) -> Column:
     """Fail the job when non-null text does not parse; null stays null."""
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparsable {what}: "), raw))).otherwise(
-        parsed
-    )
+    fault = F.raise_error(F.concat(F.lit(f"unparsable {what}: "), raw))
+    # Naming ``parsed`` once has each text parsed once.
+    return F.coalesce(parsed, F.when(raw.isNotNull(), fault))
 
 
 def iso_timestamp(c: Column) -> Column:

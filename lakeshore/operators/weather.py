@@ -28,6 +28,11 @@ def keep_last_in_member(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, ["archive_id", *READING_KEYS], ["pos"])
 
 
+def _latest_readings(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``latest_per_key`` for rows of which few share a key: they move to their key's task first, and are sorted only there."""
+    return latest_per_key(rows.repartition(*keys), keys, order)
+
+
 def load_readings(parsed: DataFrame) -> DataFrame:
     """Raw readings after loading archives in landing order (ties by archive id), each replacing stored rows by station-hour.
 
@@ -39,14 +44,14 @@ def load_readings(parsed: DataFrame) -> DataFrame:
     """
     solo = F.when(F.col("station_id").isNull() | F.col("datetime_utc").isNull(), F.struct("archive_id", "pos"))
     rows = parsed.withColumn("__solo", solo)
-    latest = latest_per_key(rows, [*READING_KEYS, "__solo"], ["landed_at", "archive_id", "pos"])
+    latest = _latest_readings(rows, [*READING_KEYS, "__solo"], ["landed_at", "archive_id", "pos"])
     return latest.select(*READING_COLUMNS)
 
 
 def publish_hourly(raw: DataFrame) -> DataFrame:
     """One reading per station and hour with a non-null hour: the latest loaded, ties by file then the other columns."""
     rows = raw.where(F.col("datetime_utc").isNotNull()).select(*READING_COLUMNS)
-    return latest_per_key(rows, READING_KEYS, ["ingested_at", "source_file"])
+    return _latest_readings(rows, READING_KEYS, ["ingested_at", "source_file"])
 
 
 def daily_weather(hourly: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def member_lines(members: DataFrame) -> DataFrame:
         "__time_at",
         "__temp_at",
         "__hum_at",
-        F.posexplode("__lines"),
+        # The outer form: the other first filters members by the size of their lines, and splits them again for that.
+        F.posexplode_outer("__lines"),
     )
     return rows.where((F.col("pos") > 0) & (strip_whitespace(F.col("col")) != "")).withColumnRenamed("col", "line")
 
@@ -121,19 +122,30 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     station_id is the trimmed text; the hour stamp must parse; missing markers,
     unparsable values and NaN become null.
     """
-    fields = F.split(F.col("line"), ";")
 
     def field(at: str):
-        return F.when(F.col(at) >= 0, F.get(fields, F.col(at)))
+        return strip_whitespace(F.when(F.col(at) >= 0, F.get("__fields", F.col(at))))
 
-    return lines.select(
+    # Lines are split, and fields trimmed, in steps of their own: the expressions that use them would each repeat it.
+    split = lines.withColumn("__fields", F.split(F.col("line"), ";"))
+    texts = split.select(
         "archive_id",
         "landed_at",
         "pos",
-        strip_whitespace(field("__station_at")).alias("station_id"),
-        hour_stamp(F.coalesce(strip_whitespace(field("__time_at")), F.lit(""))).alias("datetime_utc"),
-        reading(field("__temp_at")).alias("temperature_c"),
-        reading(field("__hum_at")).alias("humidity_pct"),
+        "member_name",
+        field("__station_at").alias("__station"),
+        field("__time_at").alias("__time"),
+        field("__temp_at").alias("__temp"),
+        field("__hum_at").alias("__hum"),
+    )
+    return texts.select(
+        "archive_id",
+        "landed_at",
+        "pos",
+        F.col("__station").alias("station_id"),
+        hour_stamp(F.coalesce("__time", F.lit(""))).alias("datetime_utc"),
+        reading(F.col("__temp")).alias("temperature_c"),
+        reading(F.col("__hum")).alias("humidity_pct"),
         F.col("member_name").alias("source_file"),
         F.col("landed_at").alias("ingested_at"),
     )

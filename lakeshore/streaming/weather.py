@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from ..operators import weather as wx
 from ..schemas import READING_SCHEMA
-from ..session import ensure_checkpoint_dir
 from ..sources.weather import archive_readings
 from ..tables import Warehouse
 from .common import file_stream, run_available
@@ -47,22 +46,13 @@ class ReadingTables:
     def apply_archives(self, archives: DataFrame) -> DataFrame:
         """Parse archives and replace stored readings by station-hour; returns the touched (station, date) pairs.
 
-        The pairs stay a checkpointed DataFrame: a large batch can touch many
-        station-days, and they are only joined against, never collected.
+        A replaced reading has the station and hour of a new one, so the new
+        readings name all touched pairs. These stay a DataFrame over the stored
+        batch: they are only joined against, never collected.
         """
-        ensure_checkpoint_dir(self.wh.spark)
-        batch = wx.load_readings(archive_readings(archives)).checkpoint(eager=True)
-        keyed = batch.where(F.col("station_id").isNotNull() & F.col("datetime_utc").isNotNull())
-        stored = self.wh.read(*RAW_READINGS).join(keyed.select(*wx.READING_KEYS), wx.READING_KEYS, "left_semi")
-        days = stored.select("station_id", F.to_date("datetime_utc").alias("date_utc")).union(
-            batch.select("station_id", F.to_date("datetime_utc").alias("date_utc"))
-        )
-        touched = days.distinct().checkpoint(eager=True)
-        self.wh.replace_by_key(*RAW_READINGS, with_station_group(keyed), wx.READING_KEYS, STATION_GROUP)
-        unkeyed = batch.where(F.col("station_id").isNull() | F.col("datetime_utc").isNull())
-        if not unkeyed.isEmpty():
-            self.wh.append(*RAW_READINGS, with_station_group(unkeyed), STATION_GROUP)
-        return touched
+        batch = with_station_group(wx.load_readings(archive_readings(archives)))
+        written = self.wh.replace_by_key(*RAW_READINGS, batch, wx.READING_KEYS, STATION_GROUP, keys_stay=True)
+        return written.select("station_id", F.to_date("datetime_utc").alias("date_utc")).distinct()
 
     def readings(self) -> DataFrame:
         return self.wh.read(*RAW_READINGS).select(*READING_SCHEMA.fieldNames())
